@@ -49,12 +49,12 @@ def superseded_keys(df: DataFrame, key: str, date: str) -> DataFrame:
 
 def superseded_rows(df: DataFrame, key: str, date: str) -> DataFrame:
     """Rows the literal newest-first deduplication deletes (see :func:`superseded_keys`)."""
-    return df.join(superseded_keys(df, key, date), [key, date], "left_semi")
+    return df.join(superseded_keys(df, key, date), [key, date], "left_semi").select(*df.columns)
 
 
 def literal_dedup(df: DataFrame, key: str, date: str) -> DataFrame:
     """The input minus exactly :func:`superseded_rows`; NULL keys and NULL dates never match."""
-    return df.join(superseded_keys(df, key, date), [key, date], "left_anti")
+    return df.join(superseded_keys(df, key, date), [key, date], "left_anti").select(*df.columns)
 
 
 def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
@@ -85,7 +85,7 @@ def check_negative_or_null(df: DataFrame, column: str) -> DataFrame:
 
 def check_non_positive_or_null(df: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """(ids..., column_name, value) for each listed column whose value is NULL or <= 0."""
-    long = unpivot_columns(df, ids, columns, value_type=df.schema[columns[0]].simpleString())
+    long = unpivot_columns(df, ids, columns, value_type=df.schema[columns[0]].dataType.simpleString())
     return long.filter(F.col("value").isNull() | (F.col("value") <= 0))
 
 

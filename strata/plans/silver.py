@@ -151,18 +151,23 @@ SELECT prd_id, prd_key,
 FROM prd_info
 """
 
-SILVER_SALES_DETAILS_SQL = """
-SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
-       CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
-                 THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS DECIMAL(18,2)) AS sls_sales,
-       sls_quantity,
-       CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN
+SALES_FIX_SQL = """CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
+                 THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS DECIMAL(18,2))"""
+
+# Half-away-from-zero rounding of sales / quantity to cents, in exact integer arithmetic.
+PRICE_FIX_SQL = """CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN
                    CASE WHEN sls_quantity != 0 THEN
                      CAST(sign(sls_sales) * sign(sls_quantity)
                           * ((2 * abs(CAST(sls_sales * 100 AS BIGINT)) + abs(sls_quantity)) // (2 * abs(sls_quantity)))
                           AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2))
                    END
-                 ELSE sls_price END AS DECIMAL(18,2)) AS sls_price,
+                 ELSE sls_price END AS DECIMAL(18,2))"""
+
+SILVER_SALES_DETAILS_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+       """ + SALES_FIX_SQL + """ AS sls_sales,
+       sls_quantity,
+       """ + PRICE_FIX_SQL + """ AS sls_price,
        CASE WHEN sls_order_dt > 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8
             THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt_new,
        CAST(strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) AS sls_ship_dt_new,
