@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from strata.functions.codes import (
     CRM_GENDER_CODES,
@@ -32,13 +33,32 @@ ERP_KEY_PREFIX = "NAS"
 # Separator that ERP location keys carry and CRM keys do not.
 LOCATION_KEY_SEPARATOR = "-"
 
-SILVER_PRD_COLUMNS = ["prd_id", "prd_key", "cat_id", "sls_prd_key", "prd_nm", "prd_cost", "prd_line",
-                      "prd_start_dt", "prd_end_dt"]
+SILVER_PRD_SCHEMA = StructType([
+    StructField("prd_id", LongType(), True),
+    StructField("prd_key", StringType(), True),
+    StructField("cat_id", StringType(), True),
+    StructField("sls_prd_key", StringType(), True),
+    StructField("prd_nm", StringType(), True),
+    StructField("prd_cost", DecimalType(18, 2), True),
+    StructField("prd_line", StringType(), True),
+    StructField("prd_start_dt", DateType(), True),
+    StructField("prd_end_dt", DateType(), True),
+])
+SILVER_PRD_COLUMNS = SILVER_PRD_SCHEMA.names
 
 
 def clean_cust_info(raw: DataFrame) -> DataFrame:
     """CRM customers: one row per non-NULL id, names trimmed, codes decoded."""
-    latest = keep_latest(raw, "cst_id", "cst_create_date")
+    return standardize_customers(latest_customer_rows(raw))
+
+
+def latest_customer_rows(raw: DataFrame) -> DataFrame:
+    """The raw row kept per customer id: latest create date, then the remaining columns ascending."""
+    return keep_latest(raw, "cst_id", "cst_create_date")
+
+
+def standardize_customers(latest: DataFrame) -> DataFrame:
+    """Trim names (an emptied name is NULL) and decode gender and marital codes, row by row."""
     return latest.select(
         "cst_id",
         "cst_key",
