@@ -18,9 +18,19 @@ DAY_MONTH_YEAR_PATTERN = "dd-MM-yyyy"
 
 
 def _parse_int_date(c: Column) -> Column:
-    text = c.cast("string")
-    well_formed = (c > 0) & (F.length(text) == 8)
-    return F.when(well_formed, F.try_to_date(text, INT_DATE_PATTERN))
+    """Date of a yyyyMMdd integer from its digits, NULL unless it is a real calendar day.
+
+    Pure integer arithmetic and a month-length check; no string is formatted
+    or parsed, which keeps the conversion cheap inside generated code. The
+    date is only built inside the branches whose guards hold.
+    """
+    eight_digits = (c >= 10_000_000) & (c <= 99_999_999)
+    year = F.floor(c / 10_000).cast("int")
+    month = F.pmod(F.floor(c / 100), F.lit(100)).cast("int")
+    day = F.pmod(c, F.lit(100)).cast("int")
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(eight_digits & month.between(1, 12),
+                  F.when(day.between(F.lit(1), month_length), F.make_date(year, month, day)))
 
 
 def int_to_date_guarded(c: Column | str) -> Column:
@@ -31,11 +41,9 @@ def int_to_date_guarded(c: Column | str) -> Column:
 def int_to_date_strict(c: Column | str, name: str | None = None) -> Column:
     """yyyyMMdd integer to date; NULL stays NULL and any other invalid value fails the job."""
     c = col_of(c)
-    parsed = _parse_int_date(c)
     label = name or "date"
-    return F.when(c.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"invalid yyyyMMdd value in {label}: "), c.cast("string")))
-        .cast("date"))
+    failure = F.raise_error(F.concat(F.lit(f"invalid yyyyMMdd value in {label}: "), c.cast("string")))
+    return F.coalesce(_parse_int_date(c), F.when(c.isNotNull(), failure.cast("date")))
 
 
 def iso_text_to_date(c: Column | str) -> Column:
