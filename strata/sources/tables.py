@@ -40,15 +40,24 @@ def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, root, name) for name in RAW_SCHEMAS}
 
 
+# The CSV reader reports an unquoted empty field as this value, so that it can
+# be told apart from a quoted empty string and turned into NULL.
+NULL_SENTINEL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a comma-separated extract with a header row and an explicit schema.
 
-    Values are kept exactly: padding is not trimmed, an empty field is NULL,
-    and a value that does not fit its column type fails the read.
+    Values are kept exactly: padding is not trimmed, an empty unquoted field
+    is NULL while a quoted empty field (``""``) stays an empty string, and a
+    value that does not fit its column type fails the read. Line endings may
+    be LF or CRLF.
     """
     df = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
+        .option("nullValue", NULL_SENTINEL)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
