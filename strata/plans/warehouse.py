@@ -134,3 +134,9 @@ def warehouse_build(spark: SparkSession, root: str, out: str | None = None, sour
 BRONZE_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows, {len(schema.fields)} AS columns FROM {name}"
     for name, schema in RAW_SCHEMAS.items())
+
+WAREHOUSE_BUILD_SQL = "WITH " + gold.GOLD_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{name}' AS table_name, count(*) AS rows FROM {name}" for name in RAW_TABLES]
+    + [f"SELECT 'silver', '{name}', count(*) FROM silver_{name}" for name in SILVER_JOBS if name != "parts_category"]
+    + ["SELECT 'silver', 'parts_category', count(*) FROM parts_category"]
+    + [f"SELECT 'gold', '{name}', count(*) FROM {name}" for name in ("dim_customer", "dim_product", "fact_sales")])

@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, data_root
 
 CASES = [
     (warehouse.bronze_load, warehouse.BRONZE_LOAD_SQL),
+    (warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
     (checks.table_profile, checks.TABLE_PROFILE_SQL),
     (checks.key_violations, checks.KEY_VIOLATIONS_SQL),
     (checks.cust_duplicate_rows, checks.CUST_DUPLICATE_ROWS_SQL),
