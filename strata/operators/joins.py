@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """TRUE when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The check reads no more than ``max_rows + 1`` rows. A larger table is
-    returned unmarked, so the planner and adaptive execution pick a shuffle
-    join instead of copying it to every executor.
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
+
+    The proof counts ``bound_by`` when given -- a cheap source table known to
+    have at least as many rows as ``df`` (for instance the raw table a
+    one-row-per-key dimension is reduced from) -- and ``df`` itself otherwise.
+    A table that may be larger is returned unmarked, so it is joined with a
+    shuffle join instead of being copied to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df if bound_by is None else bound_by, max_rows):
         return F.broadcast(df)
     return df

@@ -18,6 +18,9 @@ from strata.sources.tables import read_raw
 
 # The category lookup is a small fixed list; above this many rows it is joined without broadcast.
 CATEGORY_BROADCAST_MAX_ROWS = 10_000
+# A dimension reduced to one row per key is broadcast up to this many rows (a few
+# hundred bytes each); above it the fact is shuffled to meet it instead.
+DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
 
 DIM_PRODUCT_COLUMNS = ["prd_id", "prd_key", "cat_id", "prd_sls_key", "prd_name", "category", "subcategory",
                        "prd_cost", "prd_line", "prd_start_date", "prd_end_date", "maintenance"]
@@ -114,16 +117,24 @@ def one_customer_per_id(dim_customer: DataFrame) -> DataFrame:
         F.col("c.birthdate_value").alias("birthdate"))
 
 
-def build_sales_enriched(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def build_sales_enriched(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
+                         product_bound: DataFrame | None = None,
+                         customer_bound: DataFrame | None = None) -> DataFrame:
     """Every fact line once, with its current product and customer attributes.
 
     Both dimensions are first reduced to one row per join key, so the left
-    joins cannot duplicate lines. The joins are planned as shuffle joins;
-    adaptive execution turns them into broadcast joins when a dimension is
-    small at run time and splits the partitions of hot product or customer keys.
+    joins cannot duplicate lines. A reduced dimension is broadcast when a row
+    count shows it is within ``DIMENSION_BROADCAST_MAX_ROWS``; the fact is then
+    joined where it is read, without any shuffle. ``product_bound`` and
+    ``customer_bound`` are optional tables with at least as many rows as the
+    reduced dimensions (their raw sources), counted instead of the dimensions. A larger dimension is joined
+    with a shuffle join, where adaptive execution splits the partitions of hot
+    product or customer keys.
     """
-    products = one_product_per_sales_key(dim_product)
-    customers = one_customer_per_id(dim_customer)
+    products = broadcast_if_bounded(one_product_per_sales_key(dim_product), DIMENSION_BROADCAST_MAX_ROWS,
+                                    product_bound)
+    customers = broadcast_if_bounded(one_customer_per_id(dim_customer), DIMENSION_BROADCAST_MAX_ROWS,
+                                     customer_bound)
     joined = (fact.join(products, fact["sls_prd_key"] == products["__product_key"], "left")
               .join(customers, fact["sls_cust_id"] == customers["__customer_id"], "left"))
     return joined.select(
@@ -160,9 +171,15 @@ def gold_fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The denormalized reporting table."""
+    """The denormalized reporting table.
+
+    One product row per sales key cannot outnumber the raw product versions,
+    and one customer row per id cannot outnumber the raw CRM rows, so those
+    raw tables bound the dimensions' sizes for the broadcast decision.
+    """
     return build_sales_enriched(gold_fact_sales(spark, root), gold_dim_product(spark, root),
-                                gold_dim_customer(spark, root))
+                                gold_dim_customer(spark, root), read_raw(spark, root, "prd_info"),
+                                read_raw(spark, root, "cust_info"))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.

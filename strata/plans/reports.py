@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import full_years_between, month_start, whole_months_between
 from strata.operators.history import point_in_time_lookup, previous_value
+from strata.operators.joins import broadcast_if_bounded
 from strata.operators.ranking import global_positions, quantile_score, top_k_per_group
 from strata.plans import gold, silver
+from strata.sources.tables import read_raw
 
 TOTAL = "decimal(38,2)"
 DEFAULT_AS_OF = "2025-01-01"
@@ -87,7 +89,14 @@ def shipping_performance(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sls_ship_dt_new") > F.col("sls_due_dt_new")).alias("late_lines"))
 
 
-def _with_product_version(fact: DataFrame, versions: DataFrame) -> DataFrame:
+def _with_product_version(fact: DataFrame, versions: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Fact lines with the product version valid on the order date.
+
+    The versions are broadcast when ``bound`` (a table with at least as many
+    rows, the raw product extract) proves them small; the range condition is
+    then checked where the fact is read, with no shuffle of the fact.
+    """
+    versions = broadcast_if_bounded(versions, gold.DIMENSION_BROADCAST_MAX_ROWS, bound)
     matched = point_in_time_lookup(fact, versions, "sls_prd_key", "sls_prd_key", "sls_order_dt_new",
                                    "prd_start_dt", "prd_end_dt", ["prd_id", "prd_cost"])
     return matched.select(
@@ -98,7 +107,8 @@ def _with_product_version(fact: DataFrame, versions: DataFrame) -> DataFrame:
 
 def sales_with_product_version(spark: SparkSession, root: str) -> DataFrame:
     """Each fact line with the product version valid on its order date."""
-    return _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root))
+    return _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root),
+                                 read_raw(spark, root, "prd_info"))
 
 
 def category_margin(spark: SparkSession, root: str) -> DataFrame:
@@ -107,10 +117,13 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
     Cost uses the product version valid on the order date; the category is
     that of the current product for the sales key, as in ``sales_enriched``.
     """
-    lines = _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root))
+    product_versions = read_raw(spark, root, "prd_info")
+    lines = _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root),
+                                  product_versions)
     lines = lines.filter(F.col("order_date").isNotNull())
-    categories = gold.one_product_per_sales_key(gold.gold_dim_product(spark, root)).select(
-        "__product_key", "category")
+    categories = broadcast_if_bounded(
+        gold.one_product_per_sales_key(gold.gold_dim_product(spark, root)).select("__product_key", "category"),
+        gold.DIMENSION_BROADCAST_MAX_ROWS, product_versions)
     joined = lines.join(categories, lines["sls_prd_key"] == categories["__product_key"], "left")
     totals = joined.groupBy(F.year("order_date").alias("year"), "category").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast(TOTAL).alias("revenue"),

@@ -12,6 +12,7 @@ so no rows are ever duplicated.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ SILVER_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "parts_category": lambda df: df,
 }
 
+# Tables of one layer written at the same time.
+LAYER_WRITE_THREADS = 6
+
 SILVER_KEYS = {"cust_info": "cst_id", "cust_dim": "cid", "loc_dim": "cid", "prd_info": "prd_id"}
 GOLD_KEYS = [("dim_customer", "customer_id"), ("dim_product", "prd_id"), ("dim_product", "prd_key")]
 
@@ -54,12 +58,24 @@ def _materialize(spark: SparkSession, df_fn: Callable[[], DataFrame], path: str,
     return read_layer(spark, path)
 
 
+def _materialize_all(spark: SparkSession, jobs: dict[str, tuple[Callable[[], DataFrame], str]],
+                     resume: bool) -> dict[str, DataFrame]:
+    """Write the tables of one layer concurrently; they do not depend on each other.
+
+    Each write is its own Spark job submitted from its own thread, so the
+    scheduler can run the tasks of small and large tables side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), LAYER_WRITE_THREADS))) as pool:
+        futures = {name: pool.submit(_materialize, spark, fn, path, resume) for name, (fn, path) in jobs.items()}
+        return {name: futures[name].result() for name in jobs}
+
+
 def land_bronze(spark: SparkSession, root: str, out: str, source_format: str = "parquet",
                 resume: bool = False) -> dict[str, DataFrame]:
     """Write each raw extract unchanged to ``{out}/bronze/{table}`` and return the written tables."""
-    return {name: _materialize(spark, lambda n=name: read_extract(spark, root, n, source_format),
-                               layer_path(out, "bronze", name), resume)
+    jobs = {name: (lambda n=name: read_extract(spark, root, n, source_format), layer_path(out, "bronze", name))
             for name in RAW_TABLES}
+    return _materialize_all(spark, jobs, resume)
 
 
 def _table_counts(tables: dict[str, DataFrame], layer: str | None = None, with_columns: bool = False) -> DataFrame:
@@ -90,17 +106,17 @@ def build_warehouse(spark: SparkSession, root: str, out: str, source_format: str
                     resume: bool = True) -> dict[str, dict[str, DataFrame]]:
     """Run bronze, silver and gold into ``out``; returns the written tables by layer."""
     bronze = land_bronze(spark, root, out, source_format, resume)
-    silver_tables = {name: _materialize(spark, lambda n=name: SILVER_JOBS[n](bronze[n]),
-                                        layer_path(out, "silver", name), resume)
-                     for name in SILVER_JOBS}
+    silver_tables = _materialize_all(
+        spark, {name: (lambda n=name: SILVER_JOBS[n](bronze[n]), layer_path(out, "silver", name))
+                for name in SILVER_JOBS}, resume)
     gold_builders = {
         "dim_customer": lambda: gold.build_dim_customer(silver_tables["cust_info"], silver_tables["cust_dim"],
                                                         silver_tables["loc_dim"]),
         "dim_product": lambda: gold.build_dim_product(silver_tables["prd_info"], silver_tables["parts_category"]),
         "fact_sales": lambda: silver_tables["sales_details"],
     }
-    gold_tables = {name: _materialize(spark, fn, layer_path(out, "gold", name), resume)
-                   for name, fn in gold_builders.items()}
+    gold_tables = _materialize_all(
+        spark, {name: (fn, layer_path(out, "gold", name)) for name, fn in gold_builders.items()}, resume)
     return {"bronze": bronze, "silver": silver_tables, "gold": gold_tables}
 
 
