@@ -268,16 +268,58 @@ QUALITY_CHECKS = {
 }
 
 
+def _row_check_counts(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Counts of the checks that test each row on its own, one scan per table.
+
+    Every check here counts the rows its own query returns: one conditional
+    count per check, all checks on a table in a single aggregate, so the
+    largest table is read once however many checks apply to it.
+    """
+    sales = read_raw(spark, root, "sales_details")
+    s, qty, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    bad_date_terms = [F.count_if(F.col(c).isNull() | (F.col(c) <= 0)) for c in SALES_DATE_COLUMNS]
+    sales_counts = sales.agg(
+        reduce(lambda a, b: a + b, bad_date_terms).alias("bad_int_dates"),
+        F.count_if(is_inconsistent(s, qty, p)).alias("inconsistent_sales"),
+        F.count_if(is_inconsistent(repaired_sales(s, qty, p), qty, repaired_price(s, qty, p)))
+        .alias("residual_inconsistent_sales"))
+
+    customers = read_raw(spark, root, "cust_info")
+    expected_key = F.concat(F.lit(CRM_KEY_PREFIX), F.col("cst_id").cast("string"))
+    customer_counts = customers.agg(
+        reduce(lambda a, b: a + b, [F.count_if(F.col(c) != F.trim(F.col(c))) for c in TEXT_COLUMNS_CHECKED])
+        .alias("whitespace_values"),
+        F.count_if(~F.col("cst_key").eqNullSafe(expected_key)).alias("customer_key_mismatch"))
+
+    products = read_raw(spark, root, "prd_info")
+    product_counts = products.agg(
+        F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).alias("bad_cost_products"),
+        F.count_if(iso_text_to_date("prd_end_dt") < F.col("prd_start_dt")).alias("inverted_product_dates"))
+
+    births = read_raw(spark, root, "cust_dim")
+    birth_counts = births.agg(F.count_if(F.col("bdate") > F.current_date()).alias("future_birthdates"))
+
+    frames = []
+    for counts in (sales_counts, customer_counts, product_counts, birth_counts):
+        for name in counts.columns:
+            frames.append(counts.select(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("violations")))
+    return frames
+
+
+ROW_CHECKS = {"bad_int_dates", "inconsistent_sales", "residual_inconsistent_sales", "whitespace_values",
+              "customer_key_mismatch", "bad_cost_products", "inverted_product_dates", "future_birthdates"}
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per check with the number of offending rows; ``passed`` when there are none.
 
-    All counts are computed in one Spark job: each check contributes a global
-    count aggregate and the results are unioned.
+    Row-level checks are counted together, one scan per table; checks that
+    need a grouping (keys, duplicates, versions) count their own results.
     """
-    counts = [check(spark, root).agg(F.count(F.lit(1)).alias("violations"))
-              .select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint"))
-              for name, check in QUALITY_CHECKS.items()]
-    return _union(counts).withColumn("passed", F.col("violations") == 0)
+    grouped = [QUALITY_CHECKS[name](spark, root).agg(F.count(F.lit(1)).alias("violations"))
+               .select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint"))
+               for name in QUALITY_CHECKS if name not in ROW_CHECKS]
+    return _union(grouped + _row_check_counts(spark, root)).withColumn("passed", F.col("violations") == 0)
 
 
 def write_quality_report(spark: SparkSession, root: str, path: str) -> str:
