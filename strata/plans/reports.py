@@ -16,6 +16,7 @@ from strata.functions.dates import full_years_between, month_start, whole_months
 from strata.operators.history import point_in_time_lookup, previous_value
 from strata.operators.joins import broadcast_if_bounded
 from strata.operators.ranking import global_positions, quantile_score, top_k_per_group
+from strata.operators.scan import max_before
 from strata.plans import gold, silver
 from strata.sources.tables import read_raw
 
@@ -242,6 +243,43 @@ def rfm_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Da
             .select("sls_cust_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"))
 
 
+ORDER_NUMBER_PATTERN = r"^SO[0-9]{1,18}$"
+LATE_ORDER_GRACE_DAYS = 30
+EPOCH = "1970-01-01"
+
+
+def late_arriving_orders(spark: SparkSession, root: str, grace_days: int = LATE_ORDER_GRACE_DAYS) -> DataFrame:
+    """Orders that arrived late: dated well before an order with a lower number.
+
+    Order numbers are ``SO`` followed by digits and otherwise rise with the
+    order date, give or take a few days. Each order's date is its earliest
+    parsed line date; orders without a date or with a malformed number are
+    left out. Orders are taken in order of their number (then the full order
+    number text), and each is compared with the latest date of all orders
+    before it: it is late when it lies more than ``grace_days`` before that
+    date. ``days_late`` is how many days it lies before it.
+    """
+    fact = gold.gold_fact_sales(spark, root)
+    orders = (fact.filter(F.col("sls_ord_num").rlike(ORDER_NUMBER_PATTERN))
+              .groupBy("sls_ord_num").agg(F.min("sls_order_dt_new").alias("order_date"))
+              .filter(F.col("order_date").isNotNull())
+              .withColumns({"order_number": F.substring("sls_ord_num", 3, 1 << 30).cast("bigint"),
+                            "__day": F.datediff("order_date", F.to_date(F.lit(EPOCH))).cast("bigint")}))
+    scanned = max_before(orders, ["order_number", "sls_ord_num"], "__day", "__latest_day")
+    late = scanned.filter(F.col("__latest_day") - F.col("__day") > grace_days)
+    return late.select(
+        "sls_ord_num", "order_number", "order_date",
+        F.date_add(F.to_date(F.lit(EPOCH)), F.col("__latest_day").cast("int")).alias("latest_earlier_date"),
+        (F.col("__latest_day") - F.col("__day")).cast("int").alias("days_late"))
+
+
+def sales_by_product_line(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and lines by product category and product line code, codes as they arrive."""
+    e = gold.sales_enriched(spark, root)
+    return e.groupBy("category", "prd_line").agg(
+        _revenue(), F.sum("quantity").cast("bigint").alias("quantity"), _lines())
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the reports above.
 
 _E = "WITH " + gold.GOLD_ENRICHED_CTES_SQL + "\n"
@@ -398,3 +436,23 @@ SELECT sls_cust_id, recency_days, frequency, monetary,
        CAST(1 + (5 * (row_number() OVER (ORDER BY monetary, sls_cust_id) - 1)) // n AS INTEGER) AS m_score
 FROM base, n
 """
+
+LATE_ARRIVING_ORDERS_SQL = _F + """
+, orders AS (
+  SELECT sls_ord_num, min(sls_order_dt_new) AS order_date, CAST(substr(sls_ord_num, 3) AS BIGINT) AS order_number
+  FROM fact_sales WHERE regexp_full_match(sls_ord_num, 'SO[0-9]{1,18}') GROUP BY sls_ord_num
+  HAVING min(sls_order_dt_new) IS NOT NULL),
+scanned AS (
+  SELECT *, max(order_date) OVER (ORDER BY order_number, sls_ord_num
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_date
+  FROM orders)
+SELECT sls_ord_num, order_number, order_date, latest_earlier_date,
+       CAST(latest_earlier_date - order_date AS INTEGER) AS days_late
+FROM scanned WHERE latest_earlier_date - order_date > 30
+"""
+
+SALES_BY_PRODUCT_LINE_SQL = _E + """
+SELECT category, prd_line, CAST(sum(sales_amount) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS quantity, count(*) AS lines
+FROM sales_enriched GROUP BY 1, 2
+"""

@@ -65,6 +65,8 @@ CASES = [
     (reports.revenue_rollup, reports.REVENUE_ROLLUP_SQL),
     (reports.yearly_revenue_growth, reports.YEARLY_REVENUE_GROWTH_SQL),
     (reports.rfm_scores, reports.RFM_SCORES_SQL),
+    (reports.late_arriving_orders, reports.LATE_ARRIVING_ORDERS_SQL),
+    (reports.sales_by_product_line, reports.SALES_BY_PRODUCT_LINE_SQL),
     (analytics.approx_top_products, analytics.APPROX_TOP_PRODUCTS_SQL),
     (analytics.product_pair_affinity, analytics.PRODUCT_PAIR_AFFINITY_SQL),
     (sales_stream.sales_stream_daily_revenue, sales_stream.DAILY_REVENUE_SQL),

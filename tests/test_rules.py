@@ -233,3 +233,14 @@ def test_age_in_full_years(spark):
                                 (d("1990-06-15"), d("2020-06-14")), (d("1990-06-15"), d("2020-06-15"))],
                                "b date, o date")
     assert [r[0] for r in df.select(full_years_between("b", "o")).collect()] == [0, 1, 29, 30]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_max_before_matches_a_running_maximum(spark, partitions):
+    from strata.operators.scan import max_before
+    values = [5, 3, 9, 1, 9, 2, 12, 4, 4, 0, 15, 7]
+    rows = [(i, f"k{i:02d}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "n bigint, k string, v bigint")
+    got = {r.n: r.before for r in max_before(df, ["n", "k"], "v", "before", partitions).collect()}
+    expected = {i: (max(values[:i]) if i else None) for i in range(len(values))}
+    assert got == expected
