@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import work_root
+
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -31,6 +33,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
     the same rows. ``order`` must be a total order for the result to be
     deterministic. ``count_col`` optionally adds the total number of rows.
     """
+    work_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.withColumns({
         "__part": F.shiftright(F.col("__mid"), 33),

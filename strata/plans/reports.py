@@ -18,6 +18,7 @@ from strata.operators.joins import broadcast_if_bounded
 from strata.operators.ranking import global_positions, quantile_score, top_k_per_group
 from strata.operators.scan import max_before
 from strata.plans import gold, silver
+from strata.session import work_root
 from strata.sources.tables import read_raw
 
 TOTAL = "decimal(38,2)"
@@ -223,6 +224,7 @@ def rfm_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Da
     computed with a distributed sort and per-partition offsets rather than a
     window without partitioning, which would pull every customer into one task.
     """
+    work_root(spark)
     clv = _customer_lifetime(gold.gold_fact_sales(spark, root)).filter(F.col("last_order_date").isNotNull())
     base = clv.select(
         "sls_cust_id",
