@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import differs_from_trim
+from strata.operators.mutations import delete_exists
 
 
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
@@ -54,7 +55,7 @@ def superseded_rows(df: DataFrame, key: str, date: str) -> DataFrame:
 
 def literal_dedup(df: DataFrame, key: str, date: str) -> DataFrame:
     """The input minus exactly :func:`superseded_rows`; NULL keys and NULL dates never match."""
-    return df.join(superseded_keys(df, key, date), [key, date], "left_anti").select(*df.columns)
+    return delete_exists(df, superseded_keys(df, key, date), [key, date]).select(*df.columns)
 
 
 def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],

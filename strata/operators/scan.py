@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from strata.session import work_root
+from strata.session import ship_library, work_root
 
 _MISSING = np.iinfo(np.int64).min
 
@@ -42,6 +42,7 @@ def max_before(df: DataFrame, order: list[str], value: str, out: str, partitions
     so both uses see the same partitioning. The first row gets NULL.
     """
     work_root(df.sparkSession)
+    ship_library(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     schema = StructType(ranged.schema.fields + [StructField("__part", IntegerType()),

@@ -26,6 +26,7 @@ from strata.functions.money import MONEY_TYPE, repaired_price, repaired_sales
 from strata.functions.text import blank_to_null, remove_all, strip_prefix_once, strip_spaces
 from strata.operators.dedup import keep_latest
 from strata.operators.history import rebuild_validity
+from strata.operators.mutations import update_set
 from strata.sources.tables import read_raw
 
 # ERP birth-data keys sometimes carry this prefix in front of the CRM key.
@@ -90,14 +91,13 @@ def clean_prd_info(raw: DataFrame) -> DataFrame:
 def clean_sales_details(raw: DataFrame) -> DataFrame:
     """Sales lines with parsed dates and repaired amounts; no line is dropped and no shuffle is needed."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    return raw.withColumns({
-        # Both repairs read the original values of the line.
-        "sls_sales": repaired_sales(s, q, p),
-        "sls_price": repaired_price(s, q, p),
+    dated = raw.withColumns({
         "sls_order_dt_new": int_to_date_guarded("sls_order_dt"),
         "sls_ship_dt_new": int_to_date_strict("sls_ship_dt", "sls_ship_dt"),
         "sls_due_dt_new": int_to_date_strict("sls_due_dt", "sls_due_dt"),
     })
+    # One update: both repairs read the original values of the line.
+    return update_set(dated, {"sls_sales": repaired_sales(s, q, p), "sls_price": repaired_price(s, q, p)})
 
 
 def clean_cust_dim(raw: DataFrame) -> DataFrame:
