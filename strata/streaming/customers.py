@@ -1,106 +1,48 @@
 """Keep the silver customer table current from a stream of CRM registrations.
 
-The winning raw row of every customer id lives in Spark's state store, keyed
-by the id. A micro-batch only touches the state of the ids it contains, and
-emits the customers whose winner changed; those changes are appended to a
-change log, and the silver table is the latest change per id, cleaned. Work
-per micro-batch is proportional to the batch, not to the table.
+The winner per customer id is a maximum under a total order (latest create
+date, NULL oldest, then the remaining raw columns), so winners merge: the
+winner of all rows is the winner of the per-batch winners. Each micro-batch
+therefore appends only its own winners to a change log -- one shuffle of the
+batch, no state and no rewrite of the table -- and reading the silver table
+takes the winner per id over the log and cleans it. Work per micro-batch is
+proportional to the batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.plans import silver
-from strata.session import scratch_path, ship_library
+from strata.session import scratch_path
 from strata.sources.schemas import CUST_INFO
 from strata.streaming import changelog
 from strata.streaming.sources import read_raw_stream
 
-_TIE_COLUMNS = [c for c in CUST_INFO.names if c not in ("cst_id", "cst_create_date")]
-
-
-def _as_date(value):
-    if value is None or (not isinstance(value, dt.date) and pd.isna(value)):
-        return None
-    return value.date() if isinstance(value, (pd.Timestamp, dt.datetime)) else value
-
-
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and pd.isna(value))
-
-
-def winner_rank(row: tuple) -> tuple:
-    """Sort key of a raw row under the silver rule (smallest wins).
-
-    Latest create date first, NULL dates last; then the remaining columns in
-    schema order, ascending in code-point order, NULLs last.
-    """
-    by_name = dict(zip(CUST_INFO.names, row))
-    created = _as_date(by_name["cst_create_date"])
-    key = (created is None, -created.toordinal() if created else 0)
-    for col in _TIE_COLUMNS:
-        v = by_name[col]
-        key += ((True, "") if _missing(v) else (False, v),)
-    return key
-
-
-def _normalize(row: tuple) -> tuple:
-    values = []
-    for name, v in zip(CUST_INFO.names, row):
-        if _missing(v) or (name == "cst_create_date" and _as_date(v) is None):
-            values.append(None)
-        elif name == "cst_create_date":
-            values.append(_as_date(v))
-        elif name == "cst_id":
-            values.append(int(v))
-        else:
-            values.append(v)
-    return tuple(values)
-
-
-def keep_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold the arriving rows of one customer into its stored winner; emit it when it changes."""
-    stored = _normalize(tuple(state.get)) if state.exists else None
-    best = stored
-    for pdf in batches:
-        for row in pdf[CUST_INFO.names].itertuples(index=False, name=None):
-            row = _normalize(row)
-            if best is None or winner_rank(row) < winner_rank(best):
-                best = row
-    if best is not None and best != stored:
-        state.update(best)
-        yield pd.DataFrame([best], columns=CUST_INFO.names)
-
 
 def start_customer_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                           file_pattern: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Upsert raw CRM rows arriving under ``source`` into the customer change log at ``table``."""
-    ship_library(spark)
+    """Upsert raw CRM rows arriving under ``source`` into the customer change log at ``table``.
+
+    A replayed micro-batch overwrites its own change-log entry, so a restart
+    neither loses nor repeats rows.
+    """
     rows = read_raw_stream(spark, source, "cust_info", file_pattern, max_files_per_trigger)
-    winners = rows.filter(F.col("cst_id").isNotNull()).groupBy("cst_id").applyInPandasWithState(
-        keep_winner, CUST_INFO, CUST_INFO, "update", GroupStateTimeout.NoTimeout)
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        changelog.write_changes(changes, table, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_changes(silver.latest_customer_rows(batch), table, batch_id)
 
-    writer = (winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_silver_customers(spark: SparkSession, table: str) -> DataFrame:
-    """The silver customer table: the latest winning raw row per id, cleaned."""
-    return silver.standardize_customers(changelog.current_rows(spark, table, CUST_INFO, ["cst_id"]))
+    """The silver customer table: the winning raw row per id over all batches, cleaned."""
+    changes = changelog.read_changes(spark, table, CUST_INFO).select(*CUST_INFO.names)
+    return silver.standardize_customers(silver.latest_customer_rows(changes))
 
 
 def customer_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
