@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +47,3 @@ def frequent_itemsets(df: DataFrame, basket: str, item: str, min_share: float,
     sets = model.freqItemsets
     return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                        F.col("freq").cast("bigint").alias("orders"))
-
-
-def min_count_for_share(min_share: float, total: int) -> int:
-    """The smallest count reaching ``min_share`` of ``total``."""
-    return int(math.ceil(min_share * total))

@@ -244,3 +244,19 @@ def test_max_before_matches_a_running_maximum(spark, partitions):
     got = {r.n: r.before for r in max_before(df, ["n", "k"], "v", "before", partitions).collect()}
     expected = {i: (max(values[:i]) if i else None) for i in range(len(values))}
     assert got == expected
+
+
+def test_text_dates_with_explicit_patterns(spark):
+    from strata.functions.dates import text_to_date
+    got = apply(spark, ["31-01-05", " 01-12-03 ", "2005-01-31", None], lambda c: text_to_date(c, "dd-MM-yy"))
+    assert got == [d("2005-01-31"), d("2003-12-01"), None, None]
+
+
+def test_quality_report_is_written_as_a_table(spark, small_root):
+    import tempfile
+
+    from strata.plans import checks
+    path = checks.write_quality_report(spark, small_root, tempfile.mkdtemp(prefix="quality-") + "/report")
+    written = spark.read.parquet(path)
+    assert written.columns == ["check_name", "violations", "passed"]
+    assert written.count() == len(checks.QUALITY_CHECKS)
