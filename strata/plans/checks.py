@@ -328,7 +328,7 @@ def write_quality_report(spark: SparkSession, root: str, path: str) -> str:
     return path
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the checks above.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used to test the checks above.
 
 KEY_VIOLATIONS_SQL = """
 SELECT 'cust_info' AS table_name, CAST(cst_id AS VARCHAR) AS key_value, count(*) AS n

@@ -182,7 +182,7 @@ def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
                                 read_raw(spark, root, "cust_info"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Expected-result SQL (DuckDB dialect) over the raw tables.
 
 SILVER_CTES_SQL = (
     "silver_cust_info AS (" + silver.SILVER_CUST_INFO_SQL + "),\n"

@@ -282,7 +282,7 @@ def sales_by_product_line(spark: SparkSession, root: str) -> DataFrame:
         _revenue(), F.sum("quantity").cast("bigint").alias("quantity"), _lines())
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the reports above.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used to test the reports above.
 
 _E = "WITH " + gold.GOLD_ENRICHED_CTES_SQL + "\n"
 

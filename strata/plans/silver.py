@@ -142,7 +142,7 @@ def silver_loc_dim(spark: SparkSession, root: str) -> DataFrame:
     return clean_loc_dim(read_raw(spark, root, "loc_dim"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
+# Expected-result SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
 
 SILVER_CUST_INFO_SQL = """
 SELECT cst_id, cst_key,

@@ -69,7 +69,7 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session (once per SparkContext).
 
     Jobs that run Python on the executors (grouped-map and stateful pandas
-    functions) reference functions of this package; the package is zipped on
+    functions) call functions of this package; the package is zipped on
     the driver and distributed with ``addPyFile``. Harmless when the package
     is already installed on the workers.
     """

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from strata.sources.schemas import RAW_SCHEMAS
 
 
-def _conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns, in order, with the declared types.
 
     Parquet files may carry narrower or wider physical types (int vs bigint);
@@ -32,7 +32,7 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw extract stored as ``{root}/{name}.parquet`` with its declared schema."""
     schema = RAW_SCHEMAS[name]
-    return _conform(spark.read.parquet(os.path.join(root, f"{name}.parquet")), schema)
+    return conform_to_schema(spark.read.parquet(os.path.join(root, f"{name}.parquet")), schema)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources.schemas import RAW_SCHEMAS
-from strata.sources.tables import _conform
+from strata.sources.tables import conform_to_schema
 
 
 def read_raw_stream(spark: SparkSession, source: str, table: str, file_pattern: str | None = None,
@@ -20,4 +20,4 @@ def read_raw_stream(spark: SparkSession, source: str, table: str, file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _conform(reader.parquet(source), RAW_SCHEMAS[table])
+    return conform_to_schema(reader.parquet(source), RAW_SCHEMAS[table])

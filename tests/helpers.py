@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with reference SQL run by DuckDB."""
+"""Helpers for comparing Spark results with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_same_rows(df, sql: str, root: str, ordered: bool = False) -> None:
-    """The Spark DataFrame and the reference SQL give the same rows (as a multiset unless ``ordered``)."""
+    """The Spark DataFrame and the expected-result SQL give the same rows (as a multiset unless ``ordered``)."""
     cols, expected = duckdb_rows(sql, root)
     actual = spark_rows(df)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
@@ -62,6 +62,6 @@ def assert_same_rows(df, sql: str, root: str, ordered: bool = False) -> None:
         e = [tuple(_norm(v) for v in r) for r in expected]
     else:
         a, e = normalized(actual), normalized(expected)
-    assert len(a) == len(e), f"row counts differ: spark {len(a)} vs reference {len(e)}"
+    assert len(a) == len(e), f"row counts differ: spark {len(a)} vs expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"first differing row: spark {x} vs reference {y}"
+        assert x == y, f"first differing row: spark {x} vs expected {y}"

@@ -1,4 +1,4 @@
-"""Analytics without reference SQL, checked against brute force or their tolerances."""
+"""Analytics without expected-result SQL, checked against brute force or their tolerances."""
 
 import itertools
 import math

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL run by DuckDB
+"""Every job with expected-result SQL gives the same rows as that SQL run by DuckDB
 on the same raw tables: the smallest scale and the copy with odd rows
 (NULLs, repeated rows, repeated keys)."""
 
@@ -75,7 +75,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same_rows(job(spark, root), sql, root)
 
