@@ -1,96 +1,59 @@
 """Maintain the silver product version history from a stream of product versions.
 
-The versions of every product key live in Spark's state store, keyed by the
-product key. When versions of a key arrive, they are merged by prd_id into
-that key's versions, the end dates of all its versions are recomputed (next
-start minus one day, the last one open), and the key's versions are appended
-to a change log. The silver table is the latest change per prd_id. Work per
-micro-batch is proportional to the keys it touches.
+Each micro-batch cleans its arriving versions (derived keys, default cost),
+keeps one row per prd_id and appends them to a change log -- work per batch
+is proportional to the batch and no per-key state is held anywhere. Reading
+the silver table merges by prd_id (the latest batch wins) and recomputes the
+end dates of every product key from all its versions, so a version arriving
+between two known ones ends the earlier one. End dates are rebuilt with the
+same skew-safe shift as the batch job.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from strata.operators.dedup import keep_first
+from strata.operators.history import rebuild_validity
 from strata.plans import silver
-from strata.session import scratch_path, ship_library
+from strata.session import scratch_path
 from strata.streaming import changelog
 from strata.streaming.sources import read_raw_stream
 
 SCHEMA = silver.SILVER_PRD_SCHEMA
 VERSION_COLUMNS = [c for c in SCHEMA.names if c != "prd_end_dt"]
-# The versions of one key, one array per column (the key itself is the grouping key).
-STATE_SCHEMA = StructType([StructField(c, ArrayType(SCHEMA[c].dataType), True) for c in VERSION_COLUMNS])
-
-
-def _clean(value):
-    if value is None or (not isinstance(value, (str, dt.date)) and pd.isna(value)):
-        return None
-    if isinstance(value, (pd.Timestamp, dt.datetime)):
-        return value.date()
-    return value
-
-
-def _version_order(v: dict) -> tuple:
-    return (v["prd_start_dt"] is not None, v["prd_start_dt"] or dt.date.min, v["prd_id"])
+VERSION_SCHEMA = StructType([SCHEMA[c] for c in VERSION_COLUMNS])
 
 
-def recompute_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge arriving versions of one product key by prd_id and emit all its versions with new end dates."""
-    versions: dict[int, dict] = {}
-    if state.exists:
-        stored = dict(zip(VERSION_COLUMNS, state.get))
-        for i in range(len(stored["prd_id"])):
-            v = {c: _clean(stored[c][i]) for c in VERSION_COLUMNS}
-            versions[int(v["prd_id"])] = v
-    arriving: dict[int, dict] = {}
-    for pdf in batches:
-        for row in pdf[VERSION_COLUMNS].itertuples(index=False, name=None):
-            v = {c: _clean(x) for c, x in zip(VERSION_COLUMNS, row)}
-            v["prd_id"] = int(v["prd_id"])
-            earlier = arriving.get(v["prd_id"])
-            # The same id twice in one batch: keep one deterministically.
-            if earlier is None or repr(sorted(v.items())) < repr(sorted(earlier.items())):
-                arriving[v["prd_id"]] = v
-    versions.update(arriving)
-    ordered = sorted(versions.values(), key=_version_order)
-    state.update(tuple([v[c] for v in ordered] for c in VERSION_COLUMNS))
-    rows = []
-    for i, v in enumerate(ordered):
-        nxt = ordered[i + 1]["prd_start_dt"] if i + 1 < len(ordered) else None
-        rows.append({**v, "prd_end_dt": nxt - dt.timedelta(days=1) if nxt is not None else None})
-    yield pd.DataFrame(rows, columns=SCHEMA.names)
+def batch_versions(raw: DataFrame) -> DataFrame:
+    """Cleaned versions of one batch, one per prd_id (chosen by all columns, so replays agree)."""
+    cleaned = silver.with_product_keys(raw).select(*VERSION_COLUMNS)
+    return keep_first(cleaned, ["prd_id"], [F.col(c).asc_nulls_last() for c in VERSION_COLUMNS])
 
 
 def start_product_history(spark: SparkSession, source: str, table: str, checkpoint: str,
                           file_pattern: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Merge raw product versions arriving under ``source`` into the product change log at ``table``."""
-    ship_library(spark)
+    """Append the cleaned versions arriving under ``source`` to the product change log at ``table``."""
     raw = read_raw_stream(spark, source, "prd_info", file_pattern, max_files_per_trigger)
-    versions = silver.with_product_keys(raw).select(*VERSION_COLUMNS)
-    history = versions.groupBy("prd_key").applyInPandasWithState(
-        recompute_key, SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        changelog.write_changes(changes, table, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_changes(batch_versions(batch), table, batch_id)
 
-    writer = (history.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_silver_products(spark: SparkSession, table: str) -> DataFrame:
-    """The silver product table: the latest state of every version."""
-    return changelog.current_rows(spark, table, SCHEMA, ["prd_id"])
+    """The silver product table: the latest version row per prd_id with rebuilt end dates."""
+    current = changelog.current_rows(spark, table, VERSION_SCHEMA, ["prd_id"])
+    dated = current.withColumn("prd_end_dt", F.lit(None).cast("date"))
+    return rebuild_validity(dated, "prd_key", "prd_start_dt", "prd_end_dt", tie_breakers=["prd_id"]) \
+        .select(*SCHEMA.names)
 
 
 def product_stream_history(spark: SparkSession, root: str) -> DataFrame:

@@ -260,3 +260,25 @@ def test_quality_report_is_written_as_a_table(spark, small_root):
     written = spark.read.parquet(path)
     assert written.columns == ["check_name", "violations", "passed"]
     assert written.count() == len(checks.QUALITY_CHECKS)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_shift_within_key_spreads_a_hot_key(spark, partitions):
+    import random
+
+    from strata.operators.history import shift_within_key
+    rng = random.Random(partitions)
+    # Made-up rows: one key holds most of them, a few keys are small, one key is NULL.
+    rows = [("hot", i, rng.randint(0, 50)) for i in range(300)]
+    rows += [(k, i, rng.randint(0, 50)) for k in ("a", "b", None) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, i int, v int")
+    nxt = {(r.k, r.i): r.nv for r in shift_within_key(df, "k", ["i"], "v", "nv", 1, partitions).collect()}
+    prv = {(r.k, r.i): r.pv for r in shift_within_key(df, "k", ["i"], "v", "pv", -1, partitions).collect()}
+    by_key = {}
+    for k, i, v in rows:
+        by_key.setdefault(k, []).append((i, v))
+    for k, items in by_key.items():
+        items.sort()
+        for pos, (i, _) in enumerate(items):
+            assert nxt[(k, i)] == (items[pos + 1][1] if pos + 1 < len(items) else None)
+            assert prv[(k, i)] == (items[pos - 1][1] if pos else None)
