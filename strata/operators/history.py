@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from strata.session import work_root
 
 
+# Keys with up to this many rows are shifted with an ordinary window in one task.
+MAX_ROWS_PER_KEY_TASK = 1_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the largest group of ``key`` (0 for an empty table); one two-phase aggregate."""
+    found = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(found or 0)
+
+
 def _segments(df: DataFrame, key: str, order: Sequence[str], partitions: int | None) -> DataFrame:
     """Rows range-partitioned by (key, order) and tagged with their partition, checkpointed.
 
@@ -28,16 +38,22 @@ def shift_within_key(df: DataFrame, key: str, order: Sequence[str], value: str,
     """Add the ``value`` of the next (``offset=1``) or previous (``offset=-1``) row of the same key.
 
     Rows of a key are taken in ascending ``order`` (a total order within the
-    key). Unlike a window partitioned by the key, no key is ever processed in
-    one task: rows are shifted within segments of a range partitioning, and
-    the first/last row of each segment takes its neighbour from a table with
-    one row per segment, where a key has at most one row per partition.
+    key). When every key has at most ``MAX_ROWS_PER_KEY_TASK`` rows (checked
+    with one aggregate), this is a plain window per key. Otherwise no key is
+    processed in one task: rows are shifted within segments of a range
+    partitioning, and the first/last row of each segment takes its neighbour
+    from a table with one row per segment, where a key has at most one row
+    per partition.
     """
     if offset not in (1, -1):
         raise ValueError("offset must be 1 or -1")
+    shift = F.lead if offset == 1 else F.lag
+    if largest_group(df, key) <= MAX_ROWS_PER_KEY_TASK:
+        # No key is large: one window per key, one shuffle.
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(out, shift(F.col(value)).over(w))
     seg = _segments(df, key, order, partitions)
     within = Window.partitionBy(key, "__seg").orderBy(*order)
-    shift = F.lead if offset == 1 else F.lag
     local = seg.withColumns({
         "__local": shift(F.col(value)).over(within),
         "__edge": shift(F.lit(1)).over(within).isNull(),

@@ -263,10 +263,13 @@ def test_quality_report_is_written_as_a_table(spark, small_root):
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 9])
-def test_shift_within_key_spreads_a_hot_key(spark, partitions):
+def test_shift_within_key_spreads_a_hot_key(spark, partitions, monkeypatch):
     import random
 
+    from strata.operators import history
     from strata.operators.history import shift_within_key
+    # Force the segmented path on small rows: any key above 20 rows counts as hot.
+    monkeypatch.setattr(history, "MAX_ROWS_PER_KEY_TASK", 20)
     rng = random.Random(partitions)
     # Made-up rows: one key holds most of them, a few keys are small, one key is NULL.
     rows = [("hot", i, rng.randint(0, 50)) for i in range(300)]
