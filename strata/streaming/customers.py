@@ -39,10 +39,18 @@ def start_customer_upsert(spark: SparkSession, source: str, table: str, checkpoi
     return writer.start()
 
 
+def _winners(changes: DataFrame) -> DataFrame:
+    return silver.latest_customer_rows(changes.select(*CUST_INFO.names))
+
+
+def compact_customers(spark: SparkSession, table: str) -> int | None:
+    """Write the current winners as a base snapshot so later reads skip the older batches."""
+    return changelog.compact(spark, table, CUST_INFO, _winners)
+
+
 def read_silver_customers(spark: SparkSession, table: str) -> DataFrame:
     """The silver customer table: the winning raw row per id over all batches, cleaned."""
-    changes = changelog.read_changes(spark, table, CUST_INFO).select(*CUST_INFO.names)
-    return silver.standardize_customers(silver.latest_customer_rows(changes))
+    return silver.standardize_customers(_winners(changelog.read_changes(spark, table, CUST_INFO)))
 
 
 def customer_stream_upsert(spark: SparkSession, root: str) -> DataFrame:

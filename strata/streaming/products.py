@@ -48,9 +48,18 @@ def start_product_history(spark: SparkSession, source: str, table: str, checkpoi
     return writer.start()
 
 
+def _latest_versions(changes: DataFrame) -> DataFrame:
+    return keep_first(changes, ["prd_id"], [F.col(changelog.BATCH_COLUMN).desc()]).select(*VERSION_COLUMNS)
+
+
+def compact_products(spark: SparkSession, table: str) -> int | None:
+    """Write the latest row per prd_id as a base snapshot so later reads skip the older batches."""
+    return changelog.compact(spark, table, VERSION_SCHEMA, _latest_versions)
+
+
 def read_silver_products(spark: SparkSession, table: str) -> DataFrame:
     """The silver product table: the latest version row per prd_id with rebuilt end dates."""
-    current = changelog.current_rows(spark, table, VERSION_SCHEMA, ["prd_id"])
+    current = _latest_versions(changelog.read_changes(spark, table, VERSION_SCHEMA))
     dated = current.withColumn("prd_end_dt", F.lit(None).cast("date"))
     return rebuild_validity(dated, "prd_key", "prd_start_dt", "prd_end_dt", tie_breakers=["prd_id"]) \
         .select(*SCHEMA.names)

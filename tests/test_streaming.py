@@ -29,11 +29,13 @@ def drop_file(folder: str, chunk, index: int) -> None:
     pq.write_table(chunk, os.path.join(folder, f"part-{index:03d}.parquet"))
 
 
-def run_in_two_halves(start, folder, chunks, out, checkpoint):
+def run_in_two_halves(start, folder, chunks, out, checkpoint, between=None):
     half = len(chunks) // 2
     for i, chunk in enumerate(chunks[:half]):
         drop_file(folder, chunk, i)
     start(folder, out, checkpoint).awaitTermination()
+    if between:
+        between()
     for i, chunk in enumerate(chunks[half:], start=half):
         drop_file(folder, chunk, i)
     start(folder, out, checkpoint).awaitTermination()
@@ -72,7 +74,8 @@ def test_customer_upsert_is_order_independent(spark):
     def start(src, out, ckpt):
         return customers.start_customer_upsert(spark, src, out, ckpt, max_files_per_trigger=1)
 
-    run_in_two_halves(start, folder, chunks, f"{work}/t", f"{work}/c")
+    run_in_two_halves(start, folder, chunks, f"{work}/t", f"{work}/c",
+                      between=lambda: customers.compact_customers(spark, f"{work}/t"))
     expected = silver.clean_cust_info(spark.read.parquet(folder))
     got = customers.read_silver_customers(spark, f"{work}/t")
     assert normalized(spark_rows(got)) == normalized(spark_rows(expected))
@@ -85,7 +88,8 @@ def test_product_history_recomputes_touched_keys(spark):
     def start(src, out, ckpt):
         return products.start_product_history(spark, src, out, ckpt, max_files_per_trigger=1)
 
-    run_in_two_halves(start, folder, chunks, f"{work}/t", f"{work}/c")
+    run_in_two_halves(start, folder, chunks, f"{work}/t", f"{work}/c",
+                      between=lambda: products.compact_products(spark, f"{work}/t"))
     expected = silver.clean_prd_info(spark.read.parquet(folder))
     got = products.read_silver_products(spark, f"{work}/t")
     assert normalized(spark_rows(got)) == normalized(spark_rows(expected))
