@@ -1,8 +1,8 @@
 """Date expressions.
 
-Order-system dates are yyyyMMdd integers. Spark's pattern letters differ from
-the SQL date masks of the source system (``mm`` is minutes), so the pattern is
-always spelled ``yyyyMMdd`` here.
+Order-system dates are yyyyMMdd integers; they are converted from their digits
+with integer arithmetic. Text dates use explicit Spark patterns, whose letters
+differ from SQL date masks (``mm`` is minutes, ``MM`` is the month).
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import col_of
 
-INT_DATE_PATTERN = "yyyyMMdd"
 ISO_PATTERN = "yyyy-MM-dd"
 DAY_MONTH_YEAR_PATTERN = "dd-MM-yyyy"
 

@@ -285,3 +285,15 @@ def test_shift_within_key_spreads_a_hot_key(spark, partitions, monkeypatch):
         for pos, (i, _) in enumerate(items):
             assert nxt[(k, i)] == (items[pos + 1][1] if pos + 1 < len(items) else None)
             assert prv[(k, i)] == (items[pos - 1][1] if pos else None)
+
+
+def test_gold_tables_have_their_published_columns_and_types(spark, small_root):
+    dim_customer = gold.gold_dim_customer(spark, small_root)
+    dim_product = gold.gold_dim_product(spark, small_root)
+    enriched = gold.sales_enriched(spark, small_root)
+    assert dim_customer.columns == gold.DIM_CUSTOMER_COLUMNS
+    assert dim_product.columns == gold.DIM_PRODUCT_COLUMNS
+    assert enriched.columns == gold.ENRICHED_COLUMNS
+    types = dict(enriched.dtypes)
+    assert (types["sales_amount"], types["order_date"], types["prd_id"]) == ("decimal(18,2)", "date", "bigint")
+    assert dict(dim_product.dtypes)["prd_end_date"] == "date"
