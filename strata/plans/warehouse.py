@@ -18,12 +18,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.money import is_inconsistent
 from strata.operators.quality import check_primary_key
 from strata.plans import gold, silver
 from strata.session import scratch_path
 from strata.sources import storage
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from strata.sources.tables import read_csv, read_layer, read_raw, write_layer
+from strata.sources.tables import create_view, read_csv, read_layer, read_raw, write_layer
 
 SILVER_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "cust_info": silver.clean_cust_info,
@@ -134,16 +135,68 @@ def layer_key_violations(layers: dict[str, dict[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def open_version_violations(prd_info: DataFrame) -> DataFrame:
+    """Product keys of the silver product table without exactly one open (NULL end) version."""
+    return (prd_info.groupBy("prd_key").agg(F.count_if(F.col("prd_end_dt").isNull()).alias("open_versions"))
+            .filter(F.col("open_versions") != 1))
+
+
+def fact_reconciliation(silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines and repaired sales totals of silver sales and the fact side by side, with ``matches``."""
+    def totals(df: DataFrame, prefix: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(f"{prefix}_lines"), F.sum("sls_sales").alias(f"{prefix}_sales"))
+    silver_totals = totals(silver_sales, "silver").withColumn("__k", F.lit(1))
+    fact_totals = totals(fact, "fact").withColumn("__k", F.lit(1))
+    # Each side is a single aggregated row.
+    both = silver_totals.join(F.broadcast(fact_totals), "__k").drop("__k")
+    return both.withColumn("matches", (F.col("silver_lines") == F.col("fact_lines"))
+                           & F.col("silver_sales").eqNullSafe(F.col("fact_sales")))
+
+
+def write_checks(layers: dict[str, dict[str, DataFrame]], out: str) -> None:
+    """Checks of the written layers, each written under ``{out}/checks``; they never change a layer."""
+    silver_tables, gold_tables = layers["silver"], layers["gold"]
+    sales = silver_tables["sales_details"]
+    checks = {
+        "key_violations": layer_key_violations(layers),
+        "open_version_violations": open_version_violations(silver_tables["prd_info"]),
+        "residual_inconsistent_sales": sales.filter(
+            is_inconsistent("sls_sales", "sls_quantity", "sls_price")),
+        "fact_reconciliation": fact_reconciliation(sales, gold_tables["fact_sales"]),
+    }
+    for name, df in checks.items():
+        write_layer(df, layer_path(out, "checks", name))
+
+
+def register_gold_views(spark: SparkSession, out: str) -> list[str]:
+    """Register the written gold tables as temporary views named dim_customer, dim_product and fact_sales."""
+    names = ["dim_customer", "dim_product", "fact_sales"]
+    for name in names:
+        create_view(read_layer(spark, layer_path(out, "gold", name)), name)
+    return names
+
+
+def write_sales_enriched(spark: SparkSession, out: str, path: str) -> str:
+    """Write the reporting table built from the gold tables of the warehouse at ``out``."""
+    fact = read_layer(spark, layer_path(out, "gold", "fact_sales"))
+    products = read_layer(spark, layer_path(out, "gold", "dim_product"))
+    customers = read_layer(spark, layer_path(out, "gold", "dim_customer"))
+    # The written dimensions bound their own one-row-per-key reductions; counting them reads footers only.
+    enriched = gold.build_sales_enriched(fact, products, customers, products, customers)
+    return write_layer(enriched, path)
+
+
 def warehouse_build(spark: SparkSession, root: str, out: str | None = None, source_format: str = "parquet",
                     resume: bool = True) -> DataFrame:
     """Build the whole warehouse and report (layer, table_name, rows) of every written table.
 
-    Key checks on the written silver and gold tables are written beside the
-    layers, to ``{out}/checks/key_violations``.
+    Checks of the written silver and gold tables (key violations, open product
+    versions, sales lines still inconsistent after repair, fact totals against
+    silver) are written beside the layers under ``{out}/checks``.
     """
     target = out or scratch_path(spark, "warehouse")
     layers = build_warehouse(spark, root, target, source_format, resume)
-    write_layer(layer_key_violations(layers), layer_path(target, "checks", "key_violations"))
+    write_checks(layers, target)
     return reduce(DataFrame.unionByName, [_table_counts(tables, layer) for layer, tables in layers.items()])
 
 

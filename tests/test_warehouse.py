@@ -6,7 +6,9 @@ import tempfile
 
 import pytest
 
-from strata.plans import warehouse
+from pyspark.sql import functions as F
+
+from strata.plans import checks, gold, reports, warehouse
 from strata.sources.schemas import RAW_TABLES
 from strata.sources.tables import read_raw
 from tests.helpers import data_root, normalized, spark_rows
@@ -73,3 +75,30 @@ def test_build_is_repeatable_and_resumable(spark, csv_root):
     assert rows[("gold", "fact_sales")] == rows[("bronze", "sales_details")]
     checks = spark.read.parquet(warehouse.layer_path(first, "checks", "key_violations"))
     assert set(checks.columns) == {"layer", "table_name", "column_name", "key_value", "n"}
+
+
+def test_build_writes_checks_and_publishes_views(spark):
+    out = tempfile.mkdtemp(prefix="wh-c-")
+    warehouse.warehouse_build(spark, data_root("sf0.001"), out).collect()
+    reconciliation = spark.read.parquet(warehouse.layer_path(out, "checks", "fact_reconciliation")).collect()
+    assert len(reconciliation) == 1 and reconciliation[0].matches
+    assert spark.read.parquet(warehouse.layer_path(out, "checks", "open_version_violations")).count() == 0
+    residual = spark.read.parquet(warehouse.layer_path(out, "checks", "residual_inconsistent_sales")).count()
+    assert residual == checks.residual_inconsistent_sales(spark, data_root("sf0.001")).count()
+    assert warehouse.register_gold_views(spark, out) == ["dim_customer", "dim_product", "fact_sales"]
+    fact_rows = spark.sql("SELECT count(*) AS n FROM fact_sales").first().n
+    assert fact_rows == read_raw(spark, data_root("sf0.001"), "sales_details").count()
+    enriched_path = warehouse.write_sales_enriched(spark, out, os.path.join(out, "reporting", "sales_enriched"))
+    enriched = spark.read.parquet(enriched_path)
+    assert enriched.count() == fact_rows
+    total = enriched.agg(F.sum("sales_amount")).first()[0]
+    assert total == spark.sql("SELECT sum(sls_sales) AS s FROM fact_sales").first().s
+
+
+def test_reports_keep_the_fact_total(spark):
+    root = data_root("odd")
+    fact_total = gold.gold_fact_sales(spark, root).agg(F.sum("sls_sales")).first()[0]
+    assert gold.sales_enriched(spark, root).agg(F.sum("sales_amount")).first()[0] == fact_total
+    assert reports.sales_by_country_category(spark, root).agg(F.sum("revenue")).first()[0] == fact_total
+    by_level = {r.level: r.revenue for r in reports.revenue_rollup(spark, root).filter("level = 'total'").collect()}
+    assert by_level["total"] == fact_total
