@@ -7,19 +7,23 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "strata", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "strata", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured for this library.
 
-    Adaptive execution is on so that joins whose side turns out small at run
-    time become broadcast joins, skewed join partitions are split and tiny
-    shuffle partitions are coalesced.
+    ``master`` defaults to the one the launcher configured (``spark-submit``),
+    else ``local[*]``. Adaptive execution is on so that joins whose side turns
+    out small at run time become broadcast joins, skewed join partitions are
+    split and tiny shuffle partitions are coalesced.
     """
+    if master is None:
+        master = SparkConf().get("spark.master", None) or "local[*]"
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
