@@ -164,8 +164,9 @@ def write_checks(layers: dict[str, dict[str, DataFrame]], out: str) -> None:
             is_inconsistent("sls_sales", "sls_quantity", "sls_price")),
         "fact_reconciliation": fact_reconciliation(sales, gold_tables["fact_sales"]),
     }
-    for name, df in checks.items():
-        write_layer(df, layer_path(out, "checks", name))
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        for done in [pool.submit(write_layer, df, layer_path(out, "checks", name)) for name, df in checks.items()]:
+            done.result()
 
 
 def register_gold_views(spark: SparkSession, out: str) -> list[str]:
