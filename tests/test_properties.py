@@ -78,3 +78,22 @@ def test_rebuilt_history_has_no_gaps_or_overlaps(spark, rows):
         assert vs[-1].prd_end_dt is None
         for a, b in zip(vs, vs[1:]):
             assert a.prd_end_dt == b.prd_start_dt - dt.timedelta(days=1)
+
+
+def test_results_do_not_depend_on_shuffle_width(spark):
+    import os
+
+    from strata.plans import checks, reports
+    from tests.helpers import normalized, spark_rows
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    jobs = [reports.sales_by_country_category, reports.customer_rank_in_country, reports.rfm_scores,
+            checks.cust_superseded_rows, reports.late_arriving_orders]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for width in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", width)
+            results.append([normalized(spark_rows(job(spark, root))) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
