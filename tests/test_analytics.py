@@ -110,15 +110,18 @@ def test_forecast_matches_least_squares(spark):
     for r in got:
         months = series[r.category]
         first = min(months)
-        idx = lambda m: (m.year - first.year) * 12 + m.month - first.month
-        xs = np.arange(idx(last) + 1)
+        xs = np.arange(_months_between(first, last) + 1)
         ys = np.array([months.get(_month_add(first, i), 0.0) for i in xs])
         slope, intercept = np.polyfit(xs, ys, 1) if len(xs) > 1 else (0.0, ys[0])
-        expected = max(intercept + slope * idx(r.month), 0.0)
+        expected = max(intercept + slope * _months_between(first, r.month), 0.0)
         assert abs(r.forecast_revenue - round(expected, 2)) < 0.02
         assert r.month > last
 
 
+def _months_between(a, b):
+    return (b.year - a.year) * 12 + b.month - a.month
+
+
 def _month_add(d, n):
     y, m = divmod(d.month - 1 + n, 12)
     return d.replace(year=d.year + y, month=m + 1)
