@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     query = sub.add_parser("query", help="run one job and write its result as Parquet")
     query.add_argument("name")
     query.add_argument("--root", required=True)
-    query.add_argument("--out", required=True)
+    query.add_argument("--out", required=True, help="result folder; must not exist unless --overwrite")
+    query.add_argument("--overwrite", action="store_true", help="replace an existing result folder")
     sub.add_parser("list", help="list the job names")
     for command in (build, query):
         command.add_argument("--shuffle-partitions", type=int, default=200,
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     table = jobs().get(args.name)
     if table is None:
         parser.error(f"unknown job {args.name!r}; see 'list'")
-    table(session, args.root).write.mode("overwrite").parquet(args.out)
+    table(session, args.root).write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
     return 0
 
 

@@ -322,9 +322,9 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return _union(grouped + _row_check_counts(spark, root)).withColumn("passed", F.col("violations") == 0)
 
 
-def write_quality_report(spark: SparkSession, root: str, path: str) -> str:
-    """Compute the quality report and write it as a table."""
-    quality_report(spark, root).write.mode("overwrite").parquet(path)
+def write_quality_report(spark: SparkSession, root: str, path: str, overwrite: bool = False) -> str:
+    """Compute the quality report and write it as a table; an existing ``path`` is kept unless ``overwrite``."""
+    quality_report(spark, root).write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return path
 
 

@@ -177,14 +177,17 @@ def register_gold_views(spark: SparkSession, out: str) -> list[str]:
     return names
 
 
-def write_sales_enriched(spark: SparkSession, out: str, path: str) -> str:
-    """Write the reporting table built from the gold tables of the warehouse at ``out``."""
+def write_sales_enriched(spark: SparkSession, out: str, path: str, overwrite: bool = False) -> str:
+    """Write the reporting table built from the gold tables of the warehouse at ``out``.
+
+    An existing ``path`` is kept (the write fails) unless ``overwrite``.
+    """
     fact = read_layer(spark, layer_path(out, "gold", "fact_sales"))
     products = read_layer(spark, layer_path(out, "gold", "dim_product"))
     customers = read_layer(spark, layer_path(out, "gold", "dim_customer"))
     # The written dimensions bound their own one-row-per-key reductions; counting them reads footers only.
     enriched = gold.build_sales_enriched(fact, products, customers, products, customers)
-    return write_layer(enriched, path)
+    return write_layer(enriched, path, overwrite=overwrite)
 
 
 def warehouse_build(spark: SparkSession, root: str, out: str | None = None, source_format: str = "parquet",

@@ -81,9 +81,13 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a table of a layer to its own folder, replacing any earlier content."""
-    writer = df.write.mode("overwrite")
+def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None, overwrite: bool = True) -> str:
+    """Write a table to its own folder.
+
+    Layer tables are replaced by a rerun (``overwrite``); with
+    ``overwrite=False`` an existing folder makes the write fail instead.
+    """
+    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -20,3 +20,13 @@ def test_build(spark, capsys):
     assert main(["build", "--root", data_root("sf0.001"), "--out", out], spark) == 0
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 15 and lines[0].startswith("bronze\t")
+
+
+def test_query_keeps_an_existing_result_unless_asked(spark):
+    import pytest
+
+    out = tempfile.mkdtemp(prefix="cli-existing-")
+    with pytest.raises(Exception):
+        main(["query", "country_distribution", "--root", data_root("sf0.001"), "--out", out], spark)
+    assert main(["query", "country_distribution", "--root", data_root("sf0.001"), "--out", out, "--overwrite"],
+                spark) == 0
