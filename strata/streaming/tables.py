@@ -1,6 +1,6 @@
-"""Versioned tables for streaming merges.
+"""Versioned tables written by streaming jobs whose result is small and rewritten whole.
 
-A merge writes a complete new version of the table per micro-batch to
+A micro-batch writes a complete new version of the table to
 ``{path}/v={batch:020d}``. A version counts once its write has committed
 (``_SUCCESS``). Reading picks the newest committed version, and a replayed
 micro-batch reads the version before it and rewrites its own, so replays
