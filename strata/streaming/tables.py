@@ -2,9 +2,9 @@
 
 A micro-batch writes a complete new version of the table to
 ``{path}/v={batch:020d}``. A version counts once its write has committed
-(``_SUCCESS``). Reading picks the newest committed version, and a replayed
-micro-batch reads the version before it and rewrites its own, so replays
-after a failure give the same table.
+(``_SUCCESS``). Reading picks the newest committed version; a replayed
+micro-batch rewrites its own version, so replays after a failure give the
+same table.
 """
 
 from __future__ import annotations
