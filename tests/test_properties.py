@@ -97,3 +97,31 @@ def test_results_do_not_depend_on_shuffle_width(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def _brute_superseded(rows):
+    """Rows sharing (id, date) with a row ranked 2+ newest-first, NULL dates ranked first (ties any order)."""
+    by_id = {}
+    for row in rows:
+        if row[0] is not None:
+            by_id.setdefault(row[0], []).append(row[6])
+    flagged = set()
+    for key, dates in by_id.items():
+        ordered = sorted(dates, key=lambda x: (x is not None, -(x.toordinal() if x else 0)))
+        flagged |= {(key, x) for x in ordered[1:] if x is not None}
+    return [r for r in rows if r[0] is not None and r[6] is not None and (r[0], r[6]) in flagged]
+
+
+@SETTINGS
+@given(rows=customer_rows)
+def test_literal_dedup_matches_the_ranking_rule(spark, rows):
+    from strata.operators.quality import literal_dedup, superseded_rows
+    df = spark.createDataFrame(rows, CUST_INFO)
+    superseded = sorted(map(tuple, superseded_rows(df, "cst_id", "cst_create_date").collect()), key=str)
+    expected = sorted(_brute_superseded(rows), key=str)
+    assert superseded == expected
+    kept = sorted(map(tuple, literal_dedup(df, "cst_id", "cst_create_date").collect()), key=str)
+    remaining = list(rows)
+    for row in expected:
+        remaining.remove(row)
+    assert kept == sorted(remaining, key=str)
