@@ -2,6 +2,7 @@
 
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from strata.sources.tables import (
+    conform_to_schema,
     create_view,
     read_csv,
     read_layer,
@@ -14,6 +15,7 @@ from strata.sources.tables import (
 __all__ = [
     "RAW_SCHEMAS",
     "RAW_TABLES",
+    "conform_to_schema",
     "create_view",
     "read_csv",
     "read_layer",
