@@ -24,10 +24,11 @@ BITS = 4
 def bin_minima(texts: pa.Array, bins: int = BINS, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """The fingerprint of each text as one row of ``bins`` small numbers; texts without words have only zeros.
 
-    Every shingle is hashed once. The top bits of the hash choose a bin, and
-    the low bits of the smallest hash of each bin are kept. An empty bin takes
-    the value of a filled one, found by a fixed random walk that is the same
-    for all documents (optimal densification).
+    Every shingle is hashed once. The top bits of the hash choose a bin, which
+    keeps its smallest hash. An empty bin takes that of a filled one, found by
+    a fixed random walk that is the same for all documents (optimal
+    densification). Of each bin's hash, mixed with the bin's number so that
+    copies do not agree by chance together, the low bits are returned.
     """
     hashes, begin = windows(words(texts), shingle_words)
     shift = np.uint64(64 - bins.bit_length() + 1)
@@ -39,14 +40,14 @@ def bin_minima(texts: pa.Array, bins: int = BINS, shingle_words: int = SHINGLE_W
             first = own[np.concatenate([[True], where[1:] != where[:-1]])]
             smallest.append(first)
             owner.append(np.full(len(first), i))
-    out = np.zeros((len(texts), bins), np.uint8)
+    out = np.zeros((len(texts), bins), np.uint64)
     if not owner:
-        return out
+        return out.astype(np.uint8)
     rows, kept = np.concatenate(owner), np.concatenate(smallest)
     filled = np.zeros((len(texts), bins), bool)
     at = (kept >> shift).astype(np.int64)
     filled[rows, at] = True
-    out[rows, at] = (kept & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+    out[rows, at] = kept
     row, empty = np.nonzero(~filled & filled.any(axis=1)[:, None])
     step = 0
     while len(row):
@@ -55,7 +56,8 @@ def bin_minima(texts: pa.Array, bins: int = BINS, shingle_words: int = SHINGLE_W
         found = filled[row, source]
         out[row[found], empty[found]] = out[row[found], source[found]]
         row, empty = row[~found], empty[~found]
-    return out
+    low = mix(out + np.arange(bins, dtype=np.uint64)) & np.uint64((1 << BITS) - 1)
+    return np.where(filled.any(axis=1)[:, None], low, np.uint64(0)).astype(np.uint8)
 
 
 def pack_bits(values: np.ndarray) -> list[str]:
