@@ -86,7 +86,9 @@ def with_next_document(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     spark = docs.sparkSession
     chosen = docs.select(column(id_column).alias("id"), column(text_column).cast("string").alias("text"))
-    first = [r[0] for r in chosen.select("id").repartitionByRange("id").groupBy(F.spark_partition_id())
+    # A stated number of ranges is kept as it is: ids alone are small, and would be gathered in a single range.
+    wide = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first = [r[0] for r in chosen.select("id").repartitionByRange(wide, "id").groupBy(F.spark_partition_id())
              .agg(F.min("id")).select("min(id)").sort("min(id)").collect()]
     ranges = max(1, len(first))
     edges = pd.Series(first[1:] if first[:1] == [None] else first)
