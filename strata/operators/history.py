@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from strata.session import work_root
 
 
-# Keys with up to this many rows are shifted with an ordinary window in one task.
-MAX_ROWS_PER_KEY_TASK = 1_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest group of ``key`` (0 for an empty table); one two-phase aggregate."""
-    found = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(found or 0)
-
-
 def _segments(df: DataFrame, key: str, order: Sequence[str], partitions: int | None) -> DataFrame:
     """Rows range-partitioned by (key, order) and tagged with their partition, checkpointed.
 
@@ -38,20 +28,14 @@ def shift_within_key(df: DataFrame, key: str, order: Sequence[str], value: str,
     """Add the ``value`` of the next (``offset=1``) or previous (``offset=-1``) row of the same key.
 
     Rows of a key are taken in ascending ``order`` (a total order within the
-    key). When every key has at most ``MAX_ROWS_PER_KEY_TASK`` rows (checked
-    with one aggregate), this is a plain window per key. Otherwise no key is
-    processed in one task: rows are shifted within segments of a range
-    partitioning, and the first/last row of each segment takes its neighbour
-    from a table with one row per segment, where a key has at most one row
-    per partition.
+    key). No key is processed in one task: rows are shifted within segments of
+    a range partitioning, and the first/last row of each segment takes its
+    neighbour from a table with one row per segment, where a key has at most
+    one row per partition.
     """
     if offset not in (1, -1):
         raise ValueError("offset must be 1 or -1")
     shift = F.lead if offset == 1 else F.lag
-    if largest_group(df, key) <= MAX_ROWS_PER_KEY_TASK:
-        # No key is large: one window per key, one shuffle.
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.withColumn(out, shift(F.col(value)).over(w))
     seg = _segments(df, key, order, partitions)
     within = Window.partitionBy(key, "__seg").orderBy(*order)
     local = seg.withColumns({
@@ -72,6 +56,28 @@ def shift_within_key(df: DataFrame, key: str, order: Sequence[str], value: str,
     return joined.withColumn(out, result).select(*df.columns, out)
 
 
+def last_known_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Add the nearest non-NULL ``value`` among the same and the earlier rows of the key (NULL if there is none).
+
+    Works on segments as :func:`shift_within_key` does: a row without one in
+    its own segment takes the last known value of the segments before.
+    """
+    seg = _segments(df, key, order, partitions)
+    within = Window.partitionBy(key, "__seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = seg.withColumn("__local", F.last(value, ignorenulls=True).over(within))
+    ends = seg.filter(F.col(value).isNotNull()).groupBy(key, "__seg") \
+        .agg(F.max(F.struct(*order, F.col(value).alias("__v"))).alias("__end"))
+    all_segments = seg.select(key, "__seg").distinct().join(
+        ends.select(F.col(key).alias("__key"), F.col("__seg").alias("__eseg"), "__end"),
+        F.col(key).eqNullSafe(F.col("__key")) & (F.col("__seg") == F.col("__eseg")), "left")
+    before = Window.partitionBy("__bkey").orderBy("__bseg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = all_segments.select(F.col(key).alias("__bkey"), F.col("__seg").alias("__bseg"), "__end") \
+        .withColumn("__carried", F.last("__end.__v", ignorenulls=True).over(before))
+    joined = local.join(carried, F.col(key).eqNullSafe(F.col("__bkey")) & (F.col("__seg") == F.col("__bseg")), "left")
+    return joined.withColumn(out, F.coalesce("__local", "__carried")).select(*df.columns, out)
+
+
 def rebuild_validity(df: DataFrame, key: str, start: str, end: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Overwrite ``end`` with the next version's start minus one day; NULL on the last version.
 

@@ -158,7 +158,7 @@ def silver_key_violations(spark: SparkSession, root: str) -> DataFrame:
         (silver.silver_cust_info(spark, root), "cust_info", "cst_id"),
         (silver.silver_cust_dim(spark, root), "cust_dim", "cid"),
         (silver.silver_loc_dim(spark, root), "loc_dim", "cid"),
-        (silver.silver_prd_info(spark, root), "prd_info", "prd_id"),
+        (read_raw(spark, root, "prd_info"), "prd_info", "prd_id"),
     ]
     return _union([_key_report(df, t, k) for df, t, k in tables])
 
@@ -204,7 +204,7 @@ def country_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def _sales_volume(sales: DataFrame, key: str) -> DataFrame:
     """Lines and repaired sales per key, aggregated map-side before any join."""
-    return sales.groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"))
+    return sales.groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("decimal(38,2)").alias("sales"))
 
 
 def sales_without_product(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +214,7 @@ def sales_without_product(spark: SparkSession, root: str) -> DataFrame:
     instead of every line.
     """
     volume = _sales_volume(silver.silver_sales_details(spark, root), "sls_prd_key")
-    known = silver.silver_prd_info(spark, root).select("sls_prd_key").filter(F.col("sls_prd_key").isNotNull())
+    known = silver.with_product_keys(read_raw(spark, root, "prd_info")).select("sls_prd_key").filter(F.col("sls_prd_key").isNotNull())
     return volume.join(known, "sls_prd_key", "left_anti")
 
 

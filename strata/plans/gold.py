@@ -12,16 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.codes import resolve_gender
-from strata.operators.joins import broadcast_if_bounded
 from strata.plans import silver
 from strata.sources.tables import read_raw
 
-# The category lookup is a small fixed list; above this many rows it is joined without broadcast.
-CATEGORY_BROADCAST_MAX_ROWS = 10_000
-# A dimension reduced to one row per key is broadcast up to this many rows (a few
-# hundred bytes each); above it the fact is shuffled to meet it instead.
-DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
-
 DIM_PRODUCT_COLUMNS = ["prd_id", "prd_key", "cat_id", "prd_sls_key", "prd_name", "category", "subcategory",
                        "prd_cost", "prd_line", "prd_start_date", "prd_end_date", "maintenance"]
 DIM_CUSTOMER_COLUMNS = ["customer_id", "customer_key", "first_name", "last_name", "marital_status", "gender",
@@ -75,13 +68,11 @@ def build_dim_customer(cust_info: DataFrame, cust_dim: DataFrame, loc_dim: DataF
 def build_dim_product(prd_info: DataFrame, parts_category: DataFrame) -> DataFrame:
     """Current product versions (open validity period) with their category.
 
-    The filter runs after the validity rebuild, so a product whose source end
-    date was set is still current when it is its key's last version. The
-    category lookup is broadcast after a size check.
+    The source's end dates do not count: a version is current when it is its
+    key's last one.
     """
     current = prd_info.filter(F.col("prd_end_dt").isNull())
-    categories = broadcast_if_bounded(parts_category.select("id", "cat", "subcat", "maintenance"),
-                                      CATEGORY_BROADCAST_MAX_ROWS)
+    categories = parts_category.select("id", "cat", "subcat", "maintenance")
     joined = current.join(categories, current["cat_id"] == categories["id"], "left")
     return joined.select(
         "prd_id", "prd_key", "cat_id", F.col("sls_prd_key").alias("prd_sls_key"),
@@ -117,24 +108,15 @@ def one_customer_per_id(dim_customer: DataFrame) -> DataFrame:
         F.col("c.birthdate_value").alias("birthdate"))
 
 
-def build_sales_enriched(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                         product_bound: DataFrame | None = None,
-                         customer_bound: DataFrame | None = None) -> DataFrame:
+def build_sales_enriched(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Every fact line once, with its current product and customer attributes.
 
     Both dimensions are first reduced to one row per join key, so the left
-    joins cannot duplicate lines. A reduced dimension is broadcast when a row
-    count shows it is within ``DIMENSION_BROADCAST_MAX_ROWS``; the fact is then
-    joined where it is read, without any shuffle. ``product_bound`` and
-    ``customer_bound`` are optional tables with at least as many rows as the
-    reduced dimensions (their raw sources), counted instead of the dimensions. A larger dimension is joined
-    with a shuffle join, where adaptive execution splits the partitions of hot
+    joins cannot duplicate lines. Adaptive execution broadcasts a dimension
+    whose size in bytes allows it and otherwise splits the partitions of hot
     product or customer keys.
     """
-    products = broadcast_if_bounded(one_product_per_sales_key(dim_product), DIMENSION_BROADCAST_MAX_ROWS,
-                                    product_bound)
-    customers = broadcast_if_bounded(one_customer_per_id(dim_customer), DIMENSION_BROADCAST_MAX_ROWS,
-                                     customer_bound)
+    products, customers = one_product_per_sales_key(dim_product), one_customer_per_id(dim_customer)
     joined = (fact.join(products, fact["sls_prd_key"] == products["__product_key"], "left")
               .join(customers, fact["sls_cust_id"] == customers["__customer_id"], "left"))
     return joined.select(
@@ -162,7 +144,8 @@ def gold_dim_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_dim_product(spark: SparkSession, root: str) -> DataFrame:
     """The product dimension."""
-    return build_dim_product(silver.silver_prd_info(spark, root), read_raw(spark, root, "parts_category"))
+    return build_dim_product(silver.current_products(read_raw(spark, root, "prd_info")),
+                             read_raw(spark, root, "parts_category"))
 
 
 def gold_fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -171,15 +154,9 @@ def gold_fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The denormalized reporting table.
-
-    One product row per sales key cannot outnumber the raw product versions,
-    and one customer row per id cannot outnumber the raw CRM rows, so those
-    raw tables bound the dimensions' sizes for the broadcast decision.
-    """
+    """The denormalized reporting table."""
     return build_sales_enriched(gold_fact_sales(spark, root), gold_dim_product(spark, root),
-                                gold_dim_customer(spark, root), read_raw(spark, root, "prd_info"),
-                                read_raw(spark, root, "cust_info"))
+                                gold_dim_customer(spark, root))
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables.

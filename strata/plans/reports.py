@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.codes import normalize_country
 from strata.functions.dates import full_years_between, month_start, whole_months_between
-from strata.operators.history import point_in_time_lookup, previous_value
-from strata.operators.joins import broadcast_if_bounded
+from strata.functions.text import remove_all
+from strata.operators.history import point_in_time_lookup, previous_value, shift_within_key
 from strata.operators.ranking import global_positions, quantile_score, top_k_per_group
 from strata.operators.scan import max_before
 from strata.plans import gold, silver
 from strata.session import work_root
-from strata.sources.tables import read_raw
 
 TOTAL = "decimal(38,2)"
 DEFAULT_AS_OF = "2025-01-01"
@@ -91,14 +91,8 @@ def shipping_performance(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sls_ship_dt_new") > F.col("sls_due_dt_new")).alias("late_lines"))
 
 
-def _with_product_version(fact: DataFrame, versions: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """Fact lines with the product version valid on the order date.
-
-    The versions are broadcast when ``bound`` (a table with at least as many
-    rows, the raw product extract) proves them small; the range condition is
-    then checked where the fact is read, with no shuffle of the fact.
-    """
-    versions = broadcast_if_bounded(versions, gold.DIMENSION_BROADCAST_MAX_ROWS, bound)
+def _with_product_version(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Fact lines with the product version valid on the order date."""
     matched = point_in_time_lookup(fact, versions, "sls_prd_key", "sls_prd_key", "sls_order_dt_new",
                                    "prd_start_dt", "prd_end_dt", ["prd_id", "prd_cost"])
     return matched.select(
@@ -109,8 +103,7 @@ def _with_product_version(fact: DataFrame, versions: DataFrame, bound: DataFrame
 
 def sales_with_product_version(spark: SparkSession, root: str) -> DataFrame:
     """Each fact line with the product version valid on its order date."""
-    return _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root),
-                                 read_raw(spark, root, "prd_info"))
+    return _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root))
 
 
 def category_margin(spark: SparkSession, root: str) -> DataFrame:
@@ -119,13 +112,9 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
     Cost uses the product version valid on the order date; the category is
     that of the current product for the sales key, as in ``sales_enriched``.
     """
-    product_versions = read_raw(spark, root, "prd_info")
-    lines = _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root),
-                                  product_versions)
+    lines = _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root))
     lines = lines.filter(F.col("order_date").isNotNull())
-    categories = broadcast_if_bounded(
-        gold.one_product_per_sales_key(gold.gold_dim_product(spark, root)).select("__product_key", "category"),
-        gold.DIMENSION_BROADCAST_MAX_ROWS, product_versions)
+    categories = gold.one_product_per_sales_key(gold.gold_dim_product(spark, root)).select("__product_key", "category")
     joined = lines.join(categories, lines["sls_prd_key"] == categories["__product_key"], "left")
     totals = joined.groupBy(F.year("order_date").alias("year"), "category").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast(TOTAL).alias("revenue"),
@@ -133,6 +122,45 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
     return totals.withColumn("margin", (F.col("revenue") - F.col("cost")).cast(TOTAL))
 
 
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive orders of a customer, by country and year of the first order.
+
+    Repeated lines are one order, dated by its earliest line. The customer's
+    country joins after the lines have been reduced to orders.
+    """
+    orders = gold.gold_fact_sales(spark, root).select("sls_cust_id", "sls_ord_num", F.col("sls_order_dt_new").alias("day")) \
+        .dropna(subset=["sls_cust_id", "day"]).groupBy("sls_cust_id", "sls_ord_num").agg(F.min("day").alias("day"))
+    first = orders.groupBy("sls_cust_id").agg(F.year(F.min("day")).alias("first_order_year"), F.count("*").alias("orders"))
+    countries = gold.one_customer_per_id(gold.gold_dim_customer(spark, root)).select("__customer_id", "country")
+    customers = first.join(countries, F.col("sls_cust_id") == F.col("__customer_id"), "left")
+    steps = shift_within_key(orders, "sls_cust_id", ["day", "sls_ord_num"], "day", "next_day") \
+        .withColumn("days", F.datediff("next_day", "day"))
+    last = F.col("days").isNull()  # true for exactly one order of each customer
+    return steps.join(customers, "sls_cust_id").groupBy("country", "first_order_year").agg(
+        F.count_if(last).alias("customers"), F.count_if(last & (F.col("orders") > 1)).alias("repeat_customers"),
+        F.count("days").alias("intervals"), F.avg("days").alias("avg_days"), F.percentile("days", F.lit(0.5)).alias("median_days"))
+
+
+def address_changes(loads: DataFrame) -> DataFrame:
+    """Customers whose standardized country differs between two loads that follow each other.
+
+    A load without a usable country for a customer, or with several different ones, does not count.
+    """
+    clean = loads.select(
+        remove_all("cid", silver.LOCATION_KEY_SEPARATOR).alias("cid"), normalize_country("cntry").alias("cntry"), "load_date")
+    known = clean.filter("cid is not null and cntry <> 'n/a' and load_date is not null").groupBy("cid", "load_date") \
+        .agg(F.min("cntry").alias("old_country"), F.max("cntry").alias("other")).filter("old_country = other") \
+        .select("cid", "load_date", "old_country", F.struct("old_country", "load_date").alias("state"))
+    return shift_within_key(known, "cid", ["load_date"], "state", "next").filter("next.old_country <> old_country").select(
+        "cid", "old_country", F.col("next.old_country").alias("new_country"), F.col("load_date").alias("old_load_date"),
+        F.col("next.load_date").alias("new_load_date"))
+
+
+def customer_address_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of customers to another country, from all loads of the ERP locations."""
+    return address_changes(spark.read.schema("cid string, cntry string, load_date date").parquet(f"{root}/loc_loads.parquet"))
+
+
 def sales_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, buyers and lines by the customer's age at the order, in ten-year bands."""
     e = gold.sales_enriched(spark, root)

@@ -24,10 +24,11 @@ from strata.functions.codes import (
 from strata.functions.dates import int_to_date_guarded, int_to_date_strict
 from strata.functions.money import MONEY_TYPE, repaired_price, repaired_sales
 from strata.functions.text import blank_to_null, remove_all, strip_prefix_once, strip_spaces
-from strata.operators.dedup import keep_latest
-from strata.operators.history import rebuild_validity
-from strata.operators.mutations import update_set
-from strata.sources.tables import read_raw
+from strata.operators.dedup import keep_first, keep_latest
+from strata.operators.history import last_known_value, rebuild_validity
+from strata.operators.mutations import add_column, merge_update, update_set
+from strata.session import scratch_path
+from strata.sources.tables import read_layer, read_raw, write_layer
 
 # ERP birth-data keys sometimes carry this prefix in front of the CRM key.
 ERP_KEY_PREFIX = "NAS"
@@ -88,6 +89,30 @@ def clean_prd_info(raw: DataFrame) -> DataFrame:
     return rebuilt.select(*SILVER_PRD_COLUMNS)
 
 
+def current_products(raw: DataFrame) -> DataFrame:
+    """The last version of every product key, as :func:`clean_prd_info` leaves it: with an open end.
+
+    Only the best row per key of each task is shuffled, so products with very many versions cost no more.
+    """
+    last = keep_first(with_product_keys(raw), ["prd_key"],
+                      [F.col("prd_start_dt").desc_nulls_last(), F.col("prd_id").desc_nulls_last()])
+    return last.withColumn("prd_end_dt", F.lit(None).cast("date")).select(*SILVER_PRD_COLUMNS)
+
+
+def backfill_costs(raw: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Silver product versions whose missing costs are the last known ones of the same product.
+
+    A cost is known if it is neither missing nor negative. ``cost_from`` is the
+    version that it came from. The found costs are merged in by ``prd_id``.
+    """
+    known = F.when(F.col("prd_cost") >= 0, F.struct("prd_cost", F.col("prd_id").alias("cost_from")))
+    found = last_known_value(raw.select("prd_id", "prd_key", "prd_start_dt", "prd_cost", known.alias("known")),
+                             "prd_key", ["prd_start_dt", "prd_id"], "known", "last") \
+        .filter("prd_cost is null and last is not null").select("prd_id", "last.prd_cost", "last.cost_from")
+    return merge_update(add_column(silver_products, "cost_from", "bigint"), found, ["prd_id"],
+                        {"prd_cost": "prd_cost", "cost_from": "cost_from"})
+
+
 def clean_sales_details(raw: DataFrame) -> DataFrame:
     """Sales lines with parsed dates and repaired amounts; no line is dropped and no shuffle is needed."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
@@ -127,6 +152,13 @@ def silver_prd_info(spark: SparkSession, root: str) -> DataFrame:
     return clean_prd_info(read_raw(spark, root, "prd_info"))
 
 
+def product_cost_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Product versions with missing costs taken from the version before, written as a table of their own."""
+    raw = read_raw(spark, root, "prd_info")
+    path = write_layer(backfill_costs(raw, clean_prd_info(raw)), scratch_path(spark, "product-costs"))
+    return read_layer(spark, path)
+
+
 def silver_sales_details(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sales lines, one per raw line."""
     return clean_sales_details(read_raw(spark, root, "sales_details"))

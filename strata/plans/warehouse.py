@@ -4,13 +4,15 @@ to silver, silver to gold.
 Every table is written to its own folder under ``{out}/{layer}/{table}``;
 nothing is changed in place. Silver is computed only from the written bronze
 tables and gold only from the written silver tables, so each layer's lineage
-is cut at the previous layer's files. A table whose write committed is not
-recomputed when the job is resumed; one that did not commit is overwritten,
-so no rows are ever duplicated.
+is cut at the previous layer's files. Every written table notes which input
+files it comes from. A resumed job keeps the tables of the same inputs and
+writes all others anew, so no rows are duplicated or out of date.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import is_inconsistent
 from strata.operators.quality import check_primary_key
 from strata.plans import gold, silver
+from strata.plans.checks import write_quality_report
 from strata.session import scratch_path
 from strata.sources import storage
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -53,30 +56,44 @@ def read_extract(spark: SparkSession, root: str, name: str, source_format: str =
     return read_raw(spark, root, name)
 
 
-def _materialize(spark: SparkSession, df_fn: Callable[[], DataFrame], path: str, resume: bool) -> DataFrame:
-    if not (resume and storage.is_complete(spark, path)):
+def input_state(spark: SparkSession, root: str, source_format: str = "parquet") -> str:
+    """A digest of the paths, sizes and times of change of all raw extracts under ``root``."""
+    ending = "csv" if source_format == "csv" else "parquet"
+    states = [s for name in RAW_TABLES for s in storage.file_states(spark, f"{root.rstrip('/')}/{name}.{ending}")]
+    return hashlib.sha256("\n".join(states).encode()).hexdigest()
+
+
+def _materialize(spark: SparkSession, df_fn: Callable[[], DataFrame], path: str, inputs: str | None) -> DataFrame:
+    """Write a table unless ``path`` already holds it, made from the same ``inputs`` (None: always write)."""
+    note = f"{path}/_inputs"
+    if inputs is None or not storage.is_complete(spark, path) or storage.read_text(spark, note) != inputs:
         write_layer(df_fn(), path)
+        if inputs is not None:
+            storage.write_text(spark, note, inputs)
     return read_layer(spark, path)
 
 
 def _materialize_all(spark: SparkSession, jobs: dict[str, tuple[Callable[[], DataFrame], str]],
-                     resume: bool) -> dict[str, DataFrame]:
+                     inputs: str | None) -> dict[str, DataFrame]:
     """Write the tables of one layer concurrently; they do not depend on each other.
 
     Each write is its own Spark job submitted from its own thread, so the
     scheduler can run the tasks of small and large tables side by side.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), LAYER_WRITE_THREADS))) as pool:
-        futures = {name: pool.submit(_materialize, spark, fn, path, resume) for name, (fn, path) in jobs.items()}
+        futures = {name: pool.submit(_materialize, spark, fn, path, inputs) for name, (fn, path) in jobs.items()}
         return {name: futures[name].result() for name in jobs}
 
 
 def land_bronze(spark: SparkSession, root: str, out: str, source_format: str = "parquet",
-                resume: bool = False) -> dict[str, DataFrame]:
-    """Write each raw extract unchanged to ``{out}/bronze/{table}`` and return the written tables."""
+                inputs: str | None = None) -> dict[str, DataFrame]:
+    """Write each raw extract unchanged to ``{out}/bronze/{table}`` and return the written tables.
+
+    With ``inputs`` (see :func:`input_state`), tables already written from the same ones are kept.
+    """
     jobs = {name: (lambda n=name: read_extract(spark, root, n, source_format), layer_path(out, "bronze", name))
             for name in RAW_TABLES}
-    return _materialize_all(spark, jobs, resume)
+    return _materialize_all(spark, jobs, inputs)
 
 
 def _table_counts(tables: dict[str, DataFrame], layer: str | None = None, with_columns: bool = False) -> DataFrame:
@@ -106,10 +123,13 @@ def bronze_load(spark: SparkSession, root: str, out: str | None = None, source_f
 def build_warehouse(spark: SparkSession, root: str, out: str, source_format: str = "parquet",
                     resume: bool = True) -> dict[str, dict[str, DataFrame]]:
     """Run bronze, silver and gold into ``out``; returns the written tables by layer."""
-    bronze = land_bronze(spark, root, out, source_format, resume)
+    state = input_state(spark, root, source_format)
+    # Without resume, a note of its own makes every table count as out of date.
+    inputs = state if resume else f"{state} {uuid.uuid4().hex}"
+    bronze = land_bronze(spark, root, out, source_format, inputs)
     silver_tables = _materialize_all(
         spark, {name: (lambda n=name: SILVER_JOBS[n](bronze[n]), layer_path(out, "silver", name))
-                for name in SILVER_JOBS}, resume)
+                for name in SILVER_JOBS}, inputs)
     gold_builders = {
         "dim_customer": lambda: gold.build_dim_customer(silver_tables["cust_info"], silver_tables["cust_dim"],
                                                         silver_tables["loc_dim"]),
@@ -117,7 +137,7 @@ def build_warehouse(spark: SparkSession, root: str, out: str, source_format: str
         "fact_sales": lambda: silver_tables["sales_details"],
     }
     gold_tables = _materialize_all(
-        spark, {name: (fn, layer_path(out, "gold", name)) for name, fn in gold_builders.items()}, resume)
+        spark, {name: (fn, layer_path(out, "gold", name)) for name, fn in gold_builders.items()}, inputs)
     return {"bronze": bronze, "silver": silver_tables, "gold": gold_tables}
 
 
@@ -185,9 +205,7 @@ def write_sales_enriched(spark: SparkSession, out: str, path: str, overwrite: bo
     fact = read_layer(spark, layer_path(out, "gold", "fact_sales"))
     products = read_layer(spark, layer_path(out, "gold", "dim_product"))
     customers = read_layer(spark, layer_path(out, "gold", "dim_customer"))
-    # The written dimensions bound their own one-row-per-key reductions; counting them reads footers only.
-    enriched = gold.build_sales_enriched(fact, products, customers, products, customers)
-    return write_layer(enriched, path, overwrite=overwrite)
+    return write_layer(gold.build_sales_enriched(fact, products, customers), path, overwrite=overwrite)
 
 
 def warehouse_build(spark: SparkSession, root: str, out: str | None = None, source_format: str = "parquet",
@@ -196,11 +214,17 @@ def warehouse_build(spark: SparkSession, root: str, out: str | None = None, sour
 
     Checks of the written silver and gold tables (key violations, open product
     versions, sales lines still inconsistent after repair, fact totals against
-    silver) are written beside the layers under ``{out}/checks``.
+    silver, the quality report) are written beside the layers under
+    ``{out}/checks``, and the reporting table under ``{out}/reporting``. The gold
+    tables can then be queried by name in the session: ``select * from dim_customer``.
     """
     target = out or scratch_path(spark, "warehouse")
     layers = build_warehouse(spark, root, target, source_format, resume)
     write_checks(layers, target)
+    if source_format == "parquet":
+        write_quality_report(spark, root, layer_path(target, "checks", "quality_report"), overwrite=True)
+    write_sales_enriched(spark, target, layer_path(target, "reporting", "sales_enriched"), overwrite=True)
+    register_gold_views(spark, target)
     return reduce(DataFrame.unionByName, [_table_counts(tables, layer) for layer, tables in layers.items()])
 
 

@@ -66,7 +66,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED_TO: set[int] = set()
+_SHIPPED_TO: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -78,7 +78,7 @@ def ship_library(spark: SparkSession) -> None:
     is already installed on the workers.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED_TO:
+    if sc.applicationId in _SHIPPED_TO:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="strata-lib-"), "strata.zip")
@@ -89,4 +89,4 @@ def ship_library(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED_TO.add(id(sc))
+    _SHIPPED_TO.add(sc.applicationId)

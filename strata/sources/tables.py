@@ -58,6 +58,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("nullValue", NULL_SENTINEL)
         .option("emptyValue", "")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")

@@ -18,7 +18,7 @@ from strata.plans import silver
 from strata.session import scratch_path
 from strata.sources.schemas import CUST_INFO
 from strata.streaming import changelog
-from strata.streaming.sources import read_raw_stream
+from strata.streaming.sources import extract_files, read_raw_stream
 
 
 def start_customer_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -56,6 +56,6 @@ def read_silver_customers(spark: SparkSession, table: str) -> DataFrame:
 def customer_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw CRM rows under ``root`` into the silver customer table and return it."""
     work = scratch_path(spark, "customer-stream")
-    start_customer_upsert(spark, root, f"{work}/customers", f"{work}/checkpoint",
-                          file_pattern="cust_info.parquet").awaitTermination()
+    source, pattern = extract_files(spark, root, "cust_info")
+    start_customer_upsert(spark, source, f"{work}/customers", f"{work}/checkpoint", file_pattern=pattern).awaitTermination()
     return read_silver_customers(spark, f"{work}/customers")

@@ -21,7 +21,7 @@ from strata.operators.history import rebuild_validity
 from strata.plans import silver
 from strata.session import scratch_path
 from strata.streaming import changelog
-from strata.streaming.sources import read_raw_stream
+from strata.streaming.sources import extract_files, read_raw_stream
 
 SCHEMA = silver.SILVER_PRD_SCHEMA
 VERSION_COLUMNS = [c for c in SCHEMA.names if c != "prd_end_dt"]
@@ -68,6 +68,6 @@ def read_silver_products(spark: SparkSession, table: str) -> DataFrame:
 def product_stream_history(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw product versions under ``root`` into the silver product table and return it."""
     work = scratch_path(spark, "product-stream")
-    start_product_history(spark, root, f"{work}/products", f"{work}/checkpoint",
-                          file_pattern="prd_info.parquet").awaitTermination()
+    source, pattern = extract_files(spark, root, "prd_info")
+    start_product_history(spark, source, f"{work}/products", f"{work}/checkpoint", file_pattern=pattern).awaitTermination()
     return read_silver_products(spark, f"{work}/products")

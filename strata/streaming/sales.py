@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructField, Stru
 
 from strata.plans import silver
 from strata.session import scratch_path
-from strata.streaming.sources import read_raw_stream
+from strata.streaming.sources import extract_files, read_raw_stream
 from strata.streaming.tables import read_version, write_version
 
 DAILY_REVENUE_SCHEMA = StructType([
@@ -75,16 +75,16 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
 def sales_stream_cleanse(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw sales lines under ``root`` through cleansing and return the silver table it built."""
     work = scratch_path(spark, "sales-stream")
-    start_sales_cleanse(spark, root, f"{work}/silver_sales_details", f"{work}/checkpoint",
-                        file_pattern="sales_details.parquet").awaitTermination()
+    source, pattern = extract_files(spark, root, "sales_details")
+    start_sales_cleanse(spark, source, f"{work}/silver_sales_details", f"{work}/checkpoint", file_pattern=pattern).awaitTermination()
     return spark.read.parquet(f"{work}/silver_sales_details")
 
 
 def sales_stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw sales lines under ``root`` into running daily revenue and return the final table."""
     work = scratch_path(spark, "daily-revenue-stream")
-    start_daily_revenue(spark, root, f"{work}/daily_revenue", f"{work}/checkpoint",
-                        file_pattern="sales_details.parquet").awaitTermination()
+    source, pattern = extract_files(spark, root, "sales_details")
+    start_daily_revenue(spark, source, f"{work}/daily_revenue", f"{work}/checkpoint", file_pattern=pattern).awaitTermination()
     return read_daily_revenue(spark, f"{work}/daily_revenue")
 
 

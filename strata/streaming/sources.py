@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources.schemas import RAW_SCHEMAS
+from strata.sources.storage import is_folder
 from strata.sources.tables import conform_to_schema
 
 
+def extract_files(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """Folder to watch and file pattern for ``{root}/{table}.parquet``, be it one file or a folder of part files."""
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    return (path, None) if is_folder(spark, path) else (root, f"{table}.parquet")
+
+
 def read_raw_stream(spark: SparkSession, source: str, table: str, file_pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the raw ``table`` rows from Parquet files under ``source``.
