@@ -88,7 +88,7 @@ def test_build_writes_checks_and_publishes_views(spark):
     assert warehouse.register_gold_views(spark, out) == ["dim_customer", "dim_product", "fact_sales"]
     fact_rows = spark.sql("SELECT count(*) AS n FROM fact_sales").first().n
     assert fact_rows == read_raw(spark, data_root("sf0.001"), "sales_details").count()
-    enriched_path = warehouse.write_sales_enriched(spark, out, os.path.join(out, "reporting", "sales_enriched"))
+    enriched_path = warehouse.write_sales_enriched(spark, out, os.path.join(out, "reporting", "again"))
     enriched = spark.read.parquet(enriched_path)
     assert enriched.count() == fact_rows
     total = enriched.agg(F.sum("sales_amount")).first()[0]
