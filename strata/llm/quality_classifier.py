@@ -99,11 +99,13 @@ def fit_grades(docs: DataFrame, labels: DataFrame, label: str = "quality", max_r
     def build():
         return lambda texts: [pa.array([x.astype(np.float16).tobytes() for x in features(texts)], pa.binary())]
 
-    rated = per_text(sample, build, "features binary", "label", "text").toPandas()
-    if rated.empty:
+    rated = per_text(sample, build, "features binary", "label", "text").toArrow()
+    if not rated.num_rows:
         return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(0), np.zeros(1, np.int64))
-    x = np.frombuffer(b"".join(rated.pop("features")), np.float16).reshape(len(rated), -1).astype(np.float32)
-    return fit_cumulative_link(x, rated["label"].to_numpy(np.int64))
+    x = np.empty((rated.num_rows, BUCKETS), np.float32)
+    for i, row in enumerate(rated.column("features")):
+        x[i] = np.frombuffer(row.as_buffer(), np.float16)
+    return fit_cumulative_link(x, rated.column("label").to_numpy().astype(np.int64))
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, least: float | None = None, certainty: float = 0.4,
