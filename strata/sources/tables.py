@@ -9,24 +9,61 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from strata.sources.schemas import RAW_SCHEMAS
 
+#: Holds every amount with up to 18 decimal places, so that digits beyond a column's own scale can be seen.
+WIDE_DECIMAL = DecimalType(38, 18)
+
+
+def exact_cast(value: Column, source: DataType, target: DataType) -> Column:
+    """Cast a column, failing on a value that the cast would round or cut.
+
+    ANSI casts already fail on overflow and on malformed text, but they round
+    ``10.005`` to ``10.01``, turn ``1.7`` into ``1`` and drop the time of day.
+    """
+    cast = value.cast(target)
+    if isinstance(target, DateType) and isinstance(source, (StringType, TimestampType, TimestampNTZType)):
+        full = value.cast(TimestampNTZType()) if isinstance(source, StringType) else value
+    elif isinstance(target, (DecimalType, IntegralType)) and isinstance(source, StringType):
+        full = value.cast(WIDE_DECIMAL)
+    elif isinstance(target, NumericType) and isinstance(source, FractionalType) and source != target:
+        full = value
+    else:
+        return cast
+    back = cast.cast(source) if full is value else cast.cast(
+        TimestampNTZType() if isinstance(target, DateType) else WIDE_DECIMAL)
+    message = F.concat(F.lit(f"does not fit {target.simpleString()} exactly: "), value.cast("string"))
+    return F.when(back.eqNullSafe(full), cast).otherwise(F.raise_error(message).cast(target))
+
 
 def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns, in order, with the declared types.
 
     Parquet files may carry narrower or wider physical types (int vs bigint);
-    a cast that cannot hold a value fails under ANSI mode rather than silently
-    producing NULL.
+    a value that its column's type cannot hold exactly fails the read.
     """
     by_lower = {name.lower(): name for name in df.columns}
     missing = [f.name for f in schema.fields if f.name not in by_lower]
     if missing:
         raise ValueError(f"columns {missing} are missing; found {df.columns}")
-    return df.select(*[df[by_lower[f.name]].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[exact_cast(df[by_lower[f.name]], df.schema[by_lower[f.name]].dataType, f.dataType).alias(f.name)
+                       for f in schema.fields])
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,9 +87,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Values are kept exactly: padding is not trimmed, an empty unquoted field
     is NULL while a quoted empty field (``""``) stays an empty string, and a
-    value that does not fit its column type fails the read. Line endings may
-    be LF or CRLF.
+    value that its column type cannot hold exactly fails the read. Line
+    endings may be LF or CRLF.
     """
+    wide = StructType([StructField(f.name, WIDE_DECIMAL if isinstance(f.dataType, DecimalType) else f.dataType)
+                       for f in schema.fields])
     df = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
@@ -64,10 +103,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", False)
-        .schema(StructType([f for f in schema.fields]))
+        .schema(wide)
         .csv(path)
     )
-    return df.toDF(*[c.lower() for c in df.columns])
+    return conform_to_schema(df, schema)
 
 
 def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
