@@ -273,7 +273,7 @@ def rfm_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Da
             .select("sls_cust_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"))
 
 
-ORDER_NUMBER_PATTERN = r"^SO[0-9]{1,18}$"
+ORDER_NUMBER_PATTERN = r"^SO[0-9]+$"
 LATE_ORDER_GRACE_DAYS = 30
 EPOCH = "1970-01-01"
 
@@ -287,15 +287,18 @@ def late_arriving_orders(spark: SparkSession, root: str, grace_days: int = LATE_
     left out. Orders are taken in order of their number (then the full order
     number text), and each is compared with the latest date of all orders
     before it: it is late when it lies more than ``grace_days`` before that
-    date. ``days_late`` is how many days it lies before it.
+    date. ``days_late`` is how many days it lies before it. Numbers may have
+    any length, so ``order_number`` is text without leading zeros, and numbers
+    are ordered by their count of digits first.
     """
     fact = gold.gold_fact_sales(spark, root)
     orders = (fact.filter(F.col("sls_ord_num").rlike(ORDER_NUMBER_PATTERN))
               .groupBy("sls_ord_num").agg(F.min("sls_order_dt_new").alias("order_date"))
               .filter(F.col("order_date").isNotNull())
-              .withColumns({"order_number": F.substring("sls_ord_num", 3, 1 << 30).cast("bigint"),
+              .withColumns({"order_number": F.regexp_replace("sls_ord_num", "^SO0*(?=[0-9])", ""),
                             "__day": F.datediff("order_date", F.to_date(F.lit(EPOCH))).cast("bigint")}))
-    scanned = max_before(orders, ["order_number", "sls_ord_num"], "__day", "__latest_day")
+    orders = orders.withColumn("__digits", F.length("order_number"))
+    scanned = max_before(orders, ["__digits", "order_number", "sls_ord_num"], "__day", "__latest_day")
     late = scanned.filter(F.col("__latest_day") - F.col("__day") > grace_days)
     return late.select(
         "sls_ord_num", "order_number", "order_date",
@@ -469,11 +472,12 @@ FROM base, n
 
 LATE_ARRIVING_ORDERS_SQL = _F + """
 , orders AS (
-  SELECT sls_ord_num, min(sls_order_dt_new) AS order_date, CAST(substr(sls_ord_num, 3) AS BIGINT) AS order_number
-  FROM fact_sales WHERE regexp_full_match(sls_ord_num, 'SO[0-9]{1,18}') GROUP BY sls_ord_num
+  SELECT sls_ord_num, min(sls_order_dt_new) AS order_date,
+         coalesce(nullif(ltrim(substr(sls_ord_num, 3), '0'), ''), '0') AS order_number
+  FROM fact_sales WHERE regexp_full_match(sls_ord_num, 'SO[0-9]+') GROUP BY sls_ord_num
   HAVING min(sls_order_dt_new) IS NOT NULL),
 scanned AS (
-  SELECT *, max(order_date) OVER (ORDER BY order_number, sls_ord_num
+  SELECT *, max(order_date) OVER (ORDER BY length(order_number), order_number, sls_ord_num
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_date
   FROM orders)
 SELECT sls_ord_num, order_number, order_date, latest_earlier_date,

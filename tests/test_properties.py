@@ -5,9 +5,7 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from strata.functions.money import is_inconsistent
 from strata.operators.dedup import keep_latest
 from strata.plans import silver
 from strata.sources.schemas import CUST_INFO, PRD_INFO, SALES_DETAILS
@@ -42,21 +40,21 @@ def test_keep_latest_is_the_rule_and_ignores_partitioning(spark, rows, parts):
 
 money = st.one_of(st.none(), st.decimals(Decimal("-50"), Decimal("500"), places=2))
 quantities = st.one_of(st.none(), st.integers(-2, 9))
+any_line = st.tuples(money, quantities, money)
+consistent_line = st.builds(lambda q, p: (q * p, q, p), st.integers(1, 9), st.decimals(Decimal("0.01"), Decimal("500"), places=2))
 
 
 @SETTINGS
-@given(lines=st.lists(st.tuples(money, quantities, money), min_size=1, max_size=30))
+@given(lines=st.lists(st.one_of(any_line, consistent_line), min_size=1, max_size=30))
 def test_repair_keeps_consistent_lines_and_never_drops(spark, lines):
     rows = [("SO1", "K", 1, 20200101, 20200102, 20200111, s, q, p) for s, q, p in lines]
-    raw = spark.createDataFrame(rows, SALES_DETAILS)
-    fixed = silver.clean_sales_details(raw.withColumn("__i", F.monotonically_increasing_id()))
-    before = raw.withColumn("__i", F.monotonically_increasing_id()).withColumn(
-        "__bad", is_inconsistent("sls_sales", "sls_quantity", "sls_price"))
-    joined = before.alias("b").join(fixed.alias("f"), "__i").collect()
-    assert len(joined) == len(lines)
-    for r in joined:
-        if not r["__bad"]:
-            assert (r["f.sls_sales"], r["f.sls_price"]) == (r["b.sls_sales"], r["b.sls_price"])
+    # The order number tells the lines apart.
+    raw = spark.createDataFrame([(f"SO{i}", *r[1:]) for i, r in enumerate(rows)], SALES_DETAILS)
+    fixed = {r.sls_ord_num: (r.sls_sales, r.sls_quantity, r.sls_price) for r in silver.clean_sales_details(raw).collect()}
+    assert len(fixed) == len(lines)
+    for i, (sales, quantity, price) in enumerate(lines):
+        if None not in (sales, quantity, price) and sales > 0 and price > 0 and sales == quantity * price:
+            assert fixed[f"SO{i}"] == (sales, quantity, price)
 
 
 versions = st.lists(st.tuples(st.sampled_from(["AA-BB-K1", "AA-BB-K2", "CC-DD-K3"]),
