@@ -55,8 +55,10 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, percent):
     assert all(found[i].kept == (group[i] == i) for i in range(len(texts)))
 
 
-def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr("strata.llm.near_duplicates.BLOCK", 10)
+@pytest.mark.parametrize(("limit", "value", "hubs"), [("BLOCK", 10, 3), ("BLOCK", 10, 0), ("BLOCK_SHINGLES", 1000, 0)])
+def test_large_bands_are_compared_in_blocks(spark, monkeypatch, limit, value, hubs):
+    monkeypatch.setattr(f"strata.llm.near_duplicates.{limit}", value)
+    monkeypatch.setattr("strata.llm.near_duplicates.HUBS", hubs)
     texts = [edited(prose(9, 150), i, i % 7) for i in range(90)]
     found = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(spark, texts), 85).collect()}
     assert [found[i] for i in range(len(texts))] == expected_groups(texts, 85)[0]
