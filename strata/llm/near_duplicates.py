@@ -133,7 +133,8 @@ def block_meetings(sets: DataFrame) -> DataFrame:
     ``sets`` holds one row per distinct set, with its ``node``, ``n_shingles``
     and ``bands``. Bands with the same members count once. Returns ``band``,
     the blocks ``i`` and ``j`` that meet (here the same), the ``side`` of the
-    set, its ``node``, ``n_shingles``, and the ``component`` known of it (null).
+    set, its ``node``, ``n_shingles``, the ``component`` known of it (null),
+    and ``again``: whether the band has more blocks and this is the set's own.
     """
     members = sets.select("node", "n_shingles", F.explode("bands").alias("band"))
     bands = members.groupBy("band").agg(
@@ -145,9 +146,9 @@ def block_meetings(sets: DataFrame) -> DataFrame:
     hub = F.pmod(F.xxhash64("node", F.lit(2)), F.col("n")) < HUBS
     return members.join(bands.select("band", "n", "total"), "band").select(
         "band", F.explode(F.when(hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("i"),
-        "node", "n_shingles") \
+        "node", "n_shingles", own.alias("own"), blocks.alias("blocks")) \
         .select("band", "i", F.col("i").alias("j"), F.lit(False).alias("side"), "node", "n_shingles",
-                F.lit(None).cast("long").alias("component"))
+                F.lit(None).cast("long").alias("component"), F.expr("blocks > 1 and i = own").alias("again"))
 
 
 def remaining_meetings(meetings: DataFrame, found: DataFrame) -> DataFrame:
@@ -157,8 +158,7 @@ def remaining_meetings(meetings: DataFrame, found: DataFrame) -> DataFrame:
     component of a band meet only those outside it, so that a large group of
     near copies costs no more than its size once its members are joined.
     """
-    several = meetings.groupBy("band").agg(F.max("i").alias("last")).filter("last > 0").select("band")
-    members = meetings.drop("component").join(several, "band", "left_semi").select("band", "node", "n_shingles").distinct() \
+    members = meetings.filter("again").select("band", "node", "n_shingles") \
         .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     bands = parts.groupBy("band").agg(
@@ -265,7 +265,7 @@ def confirmed_links(texts: DataFrame, meetings: DataFrame, percent: int) -> Data
         return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
 
     sets = texts.mapInArrow(full, "node long, bits binary, shingles binary").dropDuplicates(["node"])
-    return meetings.drop("n_shingles").join(sets, "node").groupBy("band", "i", "j") \
+    return meetings.drop("n_shingles", "again").join(sets, "node").groupBy("band", "i", "j") \
         .applyInArrow(compare, "left long, right long")
 
 
