@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.mutations import delete_where
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order``.
@@ -31,4 +33,4 @@ def keep_latest(df: DataFrame, key: str, date: str) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in (key, date)]
     order = [F.col(date).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
-    return keep_first(df.filter(F.col(key).isNotNull()), [key], order)
+    return keep_first(delete_where(df, F.col(key).isNull()), [key], order)
