@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -135,6 +136,31 @@ def test_quality_measures_and_verdicts(spark):
     assert apply_quality_rules(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def noise(seed, size):
+    """Random letters and digits in words of 3 to 12, made up for the tests."""
+    draw, text = random.Random(seed), ""
+    while len(text) < size:
+        text += "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(3, 12))) + " "
+    return text[:size]
+
+
+def test_noise_is_rejected_at_every_length(spark):
+    texts = [noise(n, n) for n in range(1000, 5001, 250)] + [noise(1, 20_000), prose(1, 150), prose(2, 700)]
+    rows = {r.doc_id: r for r in apply_quality_rules(documents(spark, texts)).collect()}
+    assert [rows[i].kept for i in range(len(texts))] == [False] * 18 + [True] * 2
+    assert not any(r.base_failed for r in rows.values())
+
+
+def test_texts_unlike_others_of_their_length_are_rejected(spark):
+    usual = [prose(i, 300 + i % 40) for i in range(200)] + [prose(999, 320)] * 600
+    odd = [prose(i, 320, words=40) for i in range(5)]
+    foreign = [prose(i, 320).translate({c: c + 0x4E00 for c in range(97, 123)}) for i in range(5)]
+    rows = {r.doc_id: r for r in apply_quality_rules(documents(spark, usual + odd + foreign)).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    kept = [rows[i].kept for i in range(len(rows))]
+    assert kept == [True] * 800 + [False] * 5 + [True] * 5, "copies and other scripts do not shift what is usual"
+
+
 def test_optimal_densification_fills_every_bin():
     import pyarrow as pa
 
