@@ -5,11 +5,12 @@ import string
 
 import numpy as np
 import pytest
+import zstandard
 
 from strata.llm.components import connected_components
 from strata.llm.fingerprints import fingerprint_documents
 from strata.llm.near_duplicates import near_duplicate_groups
-from strata.llm.quality_rules import apply_quality_rules
+from strata.llm.quality_rules import apply_quality_rules, compression_ratios
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -161,6 +162,16 @@ def test_texts_unlike_others_of_their_length_are_rejected(spark):
     assert kept == [True] * 800 + [False] * 5 + [True] * 5, "copies and other scripts do not shift what is usual"
 
 
+def test_chunks_cover_the_end_of_a_text(spark):
+    pack = zstandard.ZstdCompressor(level=3)
+    counts = {n: len(compression_ratios(memoryview(prose(1, 2000).encode()[:n]), pack)[1]) for n in (4095, 4096, 4097, 8192, 12_197)}
+    assert counts == {4095: 0, 4096: 1, 4097: 2, 8192: 2, 12_197: 3}
+    text = prose(1, 900)[:4096] + "ba" * 4050
+    row = apply_quality_rules(documents(spark, [text])).first()
+    assert not row.base_failed and row.compressed_share > 0.12
+    assert row.odd_chunk_share == pytest.approx(2 / 3) and not row.kept
+
+
 def test_optimal_densification_fills_every_bin():
     import pyarrow as pa
 
