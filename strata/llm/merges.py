@@ -67,15 +67,70 @@ class PairTable:
         return np.where(found, self.value[slot, 0], self.ABSENT), self.value[slot, 1]
 
 
+class LongWord:
+    """The symbols of one very long pre-token, merged at all places of the lowest rank at once.
+
+    The ranks of neighbouring pairs are remembered by place, in blocks whose
+    lowest ranks are remembered too. A pass therefore reads the blocks with a
+    pair to merge only, and looks up the pairs beside merged places only.
+    """
+
+    BLOCK = 512
+
+    def __init__(self, symbols: np.ndarray, pairs: PairTable, one_way: bool) -> None:
+        n = len(symbols)
+        self.pairs, self.one_way, self.end = pairs, one_way, n
+        self.symbol = np.append(symbols, -1)
+        self.after, self.before = np.arange(1, n + 2), np.arange(-1, n)
+        size = -(-n // self.BLOCK) * self.BLOCK
+        self.rank, self.merged = np.full(size, PairTable.ABSENT), np.zeros(size, np.int64)
+        self.rank[:n - 1], self.merged[:n - 1] = pairs.ranks(symbols[:-1], symbols[1:])
+        self.blocks = self.rank.reshape(-1, self.BLOCK)
+        self.lowest = self.blocks.min(1)
+
+    def _places(self) -> np.ndarray:
+        """Where the lowest rank stands, without places that overlap."""
+        low = self.lowest.min()
+        if low == PairTable.ABSENT:
+            return np.zeros(0, np.int64)
+        at = np.flatnonzero(self.lowest == low)
+        row, col = np.nonzero(self.blocks[at] == low)
+        hit = at[row] * self.BLOCK + col
+        if not self.one_way:
+            return hit[:1]
+        first = np.flatnonzero(np.concatenate([[True], self.after[hit[:-1]] != hit[1:]]))
+        return hit[(np.arange(len(hit)) - np.repeat(first, np.diff(np.append(first, len(hit))))) % 2 == 0]
+
+    def merge(self) -> np.ndarray:
+        """The ids that survive."""
+        while len(hit := self._places()):
+            gone = self.after[hit]
+            self.symbol[hit], self.symbol[gone] = self.merged[hit], -1
+            self.after[hit] = self.after[gone]
+            self.before[self.after[hit]] = hit
+            self.rank[gone] = PairTable.ABSENT
+            left = self.before[hit]
+            near = np.unique(np.concatenate([hit, left[left >= 0]]))
+            right = self.after[near]
+            rank, merged = self.pairs.ranks(self.symbol[near], np.maximum(self.symbol[right], 0))
+            self.rank[near], self.merged[near] = np.where(right < self.end, rank, PairTable.ABSENT), merged
+            touched = np.unique(np.concatenate([near, gone]) // self.BLOCK)
+            self.lowest[touched] = self.blocks[touched].min(1)
+        return self.symbol[self.symbol >= 0]
+
+
 class ArrayMerger:
     """Merges many pre-tokens at once.
 
     The symbols of all pre-tokens stand in one flat array. Each pass looks up
     the rank of every neighbouring pair, finds the lowest of each pre-token
     and merges its places there, from the left and without overlap.
-    Pre-tokens without a pair to merge leave the array.
+    Pre-tokens without a pair to merge leave the array. Pre-tokens with more
+    than ``LONG`` symbols need many passes, so each is merged as a :class:`LongWord`.
     """
 
+    LONG = 1000
+
     def __init__(self, definition_model: dict) -> None:
         self.rules = MergeRules(definition_model)
         self.pairs = PairTable(self.rules)
@@ -85,7 +140,14 @@ class ArrayMerger:
         counts = np.array([len(s) for s in start], np.int64)
         symbols = np.array([x for s in start for x in s], np.int64)
         owner = np.repeat(np.arange(len(pieces)), counts)
+        long_ = np.flatnonzero(counts > self.LONG)
         done_owner, done_symbols = [], []
+        for i in long_.tolist():
+            done_symbols.append(LongWord(np.array(start[i], np.int64), self.pairs, self.rules.one_way).merge())
+            done_owner.append(np.full(len(done_symbols[-1]), i))
+        if len(long_):
+            short = (counts <= self.LONG)[owner]
+            owner, symbols = owner[short], symbols[short]
         while len(symbols):
             same = owner[:-1] == owner[1:]
             rank = np.full(len(symbols), PairTable.ABSENT)

@@ -80,15 +80,21 @@ def as_symbols(piece: str) -> str:
 
 
 class PieceTable:
-    """Remembers the token ids of byte strings under their 64-bit hashes (open addressing, searched in bulk)."""
+    """Remembers the token ids of byte strings under their 64-bit hashes (open addressing, searched in bulk).
+
+    At least half of the slots are always free, so every search ends: the table
+    forgets what it holds before it exceeds ``limit`` pieces, and is made larger
+    for as long as the texts of one call have more different pieces than that.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
                  limit: int = REMEMBERED, limit_ids: int = REMEMBERED_IDS) -> None:
         self.compute, self.limit, self.limit_ids = compute, limit, limit_ids
-        self.slots = 1 << (2 * limit - 1).bit_length()
         self.forget()
 
-    def forget(self) -> None:
+    def forget(self, room: int = 0) -> None:
+        """Empty the table and make room for ``limit`` pieces, or for ``room`` if that is more."""
+        self.slots = 1 << (2 * max(self.limit, room) - 1).bit_length()
         self.keys = np.zeros(self.slots, np.uint64)
         self.entry = np.zeros(self.slots, np.int32)
         self.begin = np.zeros(1, np.int64)
@@ -123,8 +129,8 @@ class PieceTable:
         if len(new):
             keys, at = np.unique(hashes[new], return_index=True)
             if len(self.begin) + len(keys) > self.limit or len(self.ids) > self.limit_ids:
-                self.forget()
                 keys, new = np.unique(hashes, return_index=True)
+                self.forget(len(keys))
                 at = np.arange(len(new))
             at, data = new[at], flat.tobytes()
             counts, ids = self.compute([data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
