@@ -21,6 +21,9 @@ from strata.session import ship_library, work_root
 MAX_LABELLED = 50_000
 MAX_TERMS = 50_000
 
+#: One toxic document among so many is assumed until labels say otherwise.
+USUAL_CLEAN = 20
+
 STEM_BYTES = 4
 _STEM = np.uint64(0x5851F42D4C957F2D)
 
@@ -54,7 +57,8 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def term_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and clean documents each word and stem occurs: ``term``, ``toxic``, ``clean``.
 
-    The term 0 counts the documents and the term 1 their words.
+    The term 0 counts the documents and the term 1 their words. Equal texts
+    count once, as toxic if any of them is labelled so.
     """
     ship_library(sample.sparkSession)
 
@@ -73,7 +77,7 @@ def term_counts(sample: DataFrame) -> DataFrame:
                  *(pa.array(np.concatenate([t, c]).astype(np.int64)) for t, c in zip(totals, counts, strict=True))],
                 ["term", "toxic", "clean"])
 
-    return sample.dropDuplicates(["text"]).mapInArrow(run, "term long, toxic long, clean long") \
+    return sample.groupBy("text").agg(F.max("label").alias("label")).mapInArrow(run, "term long, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
@@ -82,7 +86,7 @@ def telling_terms(counts: DataFrame, drift: float, min_z: float, min_odds: float
     """The words and stems whose counts (see :func:`term_counts`) tell toxic from clean documents."""
     totals = {r["term"]: r for r in counts.filter("term in (0, 1)").collect()}
     n1, n0 = (totals[0][c] if totals else 0 for c in ("toxic", "clean"))
-    prior = (n1 + 1) / (n1 + n0 + 2)
+    prior = (n1 + 1) / (n1 + n0 + USUAL_CLEAN)
     toxic, clean = F.col("toxic"), F.col("clean")
     both = toxic + clean
     odds = F.log((toxic + prior_weight * prior) / (clean + prior_weight * (1 - prior))) + math.log((1 - prior) / prior)
@@ -197,8 +201,12 @@ def toxic_probability(model: ToxicityModel, found: list[tuple[int, int, float]],
     """Probability that a text with these passages is toxic.
 
     Compares how rarely clean text scores as high with how rarely toxic text
-    scores as low. The chances of separate passages multiply.
+    scores as low. The chances of separate passages multiply. A model without
+    terms, which is what too few labels or labels of one kind give, finds
+    nothing toxic: its probability is 0.
     """
+    if not len(model.terms):
+        return 0.0
     high = math.prod(min(1.0, passage_chance(model, s[2], n_words)) for s in found)
     best = max((s[2] for s in found), default=0.0)
     low = (np.searchsorted(model.usual, best, "right") + 0.5) / (len(model.usual) + 1)
@@ -218,7 +226,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     Returns one row per input row: the id, ``score`` (0 to 1), ``predicted``
     (1 from ``threshold`` on) and ``passages``: first word, last word, score
     and ``chance`` of each passage whose chance is at most ``significant``. A
-    null or empty text has the score of a text without toxic words.
+    null or empty text has the score of a text without toxic words. Null ids
+    and repeated rows stay as they are, and an empty table gives an empty result.
     """
 
     def build():
