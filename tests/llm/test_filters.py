@@ -48,8 +48,15 @@ def test_toxic_words_are_learned_and_their_passages_found(spark):
     assert all(rows[i].predicted == 0 for i in range(400, 400 + len(ODD_TEXTS)))
     assert rows[300].passages[0].first_word == 40 and rows[300].passages[0].last_word == 52
     assert score_toxicity(docs.limit(0), model).count() == 0
-    empty = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert score_toxicity(docs, empty).filter("score is null").count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(i, 0) for i in range(40)], [(i, 1) for i in range(40)], [(0, 1), (1, 0)],
+                                    [(0, 1), (1, 1), (2, 0), (3, 0)]])
+def test_few_labels_or_labels_of_one_kind_make_no_clean_text_toxic(spark, labels):
+    docs = documents(spark, [*(prose(i, 100) for i in range(60)), *ODD_TEXTS])
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    rows = score_toxicity(docs, model).collect()
+    assert len(rows) == 60 + len(ODD_TEXTS) and all(r.predicted == 0 and 0 <= r.score < 0.3 for r in rows)
 
 
 def test_ordered_thresholds_of_four_grades():

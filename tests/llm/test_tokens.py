@@ -49,6 +49,23 @@ def test_a_full_table_forgets_and_still_finds():
         assert ids.tolist() == encoder.splitter.library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_may_hold_more_pieces_than_the_table_remembers():
+    encoder = TextEncoder(read_definition(tokenizer(FILES[1])))
+    encoder.table = PieceTable(encoder._encode_pieces, limit=50)
+    for text in (" ".join(f"w{i}" for i in range(3000)), "a b c"):
+        ids, _ = encoder.encode(pa.array([text], pa.large_string()))
+        assert ids.tolist() == encoder.splitter.library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_very_long_words_merge_as_in_the_library(file):
+    definition, draw = read_definition(tokenizer(file)), random.Random(4)
+    library, encoder = Tokenizer.from_str(definition), merging_encoder(definition, ArrayMerger)
+    for word in ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=300_000)), "a" * 4001, "ab" * 2000 + "hello" * 900):
+        ids, _ = encoder.encode(pa.array([word], pa.large_string()))
+        assert ids.tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_counts_and_round_trip(spark):
     library = Tokenizer.from_file(tokenizer(FILES[0]))
     docs = documents(spark, TEXTS)
