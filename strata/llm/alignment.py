@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from strata.llm.tasks import TASK_SLICE_BYTES, column
+from strata.llm.tasks import column
 from strata.llm.text import text_bytes, text_slices
 from strata.llm.tokenizer import PieceTable, TextEncoder, byte_alphabet, ragged, read_definition
 from strata.session import scratch_path, ship_library
 
+#: Text aligned at once, and distinct pieces remembered for each tokenizer: both sides together take about 300 MB.
+SLICE_BYTES = 1 << 19
+REMEMBERED = 500_000
+
 SPACE_MARK = "▁"  # how sentencepiece vocabularies write a space
 
 
@@ -31,6 +35,7 @@ class ByteLevelTokens:
         spec = json.loads(definition)
         vocabulary = spec["model"]["vocab"]
         self.encoder = TextEncoder(json.dumps(spec | {"added_tokens": [], "post_processor": None}))
+        self.encoder.table = PieceTable(self.encoder.table.compute, REMEMBERED)
         codes = {c: b for b, c in enumerate(byte_alphabet())}
         self.token_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
@@ -56,7 +61,7 @@ class PieceTokens:
         self.token_bytes = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                             for i, p in enumerate(pieces)]
         self.cuts = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
-        self.table = PieceTable(self._encode_parts)
+        self.table = PieceTable(self._encode_parts, REMEMBERED)
 
     def _encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = self.library.encode([p[1:].decode() for p in parts], num_threads=1)
@@ -177,8 +182,7 @@ class Aligner:
             rows[last, -1] = ord(";")
         ends = np.cumsum(sizes)
         for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
-            part = rows[a:b].ravel()
-            yield part[part > 0][:-1].tobytes()
+            yield rows[a:b].tobytes().translate(None, b"\0")[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -219,7 +223,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_colu
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(definition, model)
-        for part in text_slices(batches, "text", TASK_SLICE_BYTES):
+        for part in text_slices(batches, "text", SLICE_BYTES):
             found = align(part.column("text"))
             owner, *links = found["links"]
             at = np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32)
