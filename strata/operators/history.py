@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import spread_keys
 from strata.session import work_root
 
 
@@ -100,15 +101,14 @@ def point_in_time_lookup(facts: DataFrame, versions: DataFrame, fact_key: str, v
     """Attach to each fact row the version whose ``[start, end]`` contains the fact's date.
 
     ``end`` NULL means open. Validity periods must not overlap, so at most one
-    version matches and every fact row appears exactly once (left join).
-    This is an equi-join on the key with the range as a join condition: Spark
-    shuffles both sides by the key, and adaptive execution splits a hot key's
-    fact partition when it is skewed, or broadcasts the versions when they
-    turn out small at run time.
+    version matches and every fact row appears exactly once (left join). This
+    is an equi-join on the key with the range as a join condition; the facts
+    of frequent keys are spread over all tasks.
     """
     v = versions.select(F.col(version_key).alias("__pit_key"), F.col(start).alias("__pit_start"),
                         F.col(end).alias("__pit_end"), *[F.col(c).alias(f"__pit_{c}") for c in take])
-    cond = ((facts[fact_key] == v["__pit_key"]) & (v["__pit_start"] <= facts[fact_date])
-            & (v["__pit_end"].isNull() | (facts[fact_date] <= v["__pit_end"])))
-    joined = facts.join(v, cond, "left")
-    return joined.select(*[facts[c] for c in facts.columns], *[F.col(f"__pit_{c}").alias(c) for c in take])
+    left, right, same_key = spread_keys(facts, v, fact_key, "__pit_key")
+    day = left[fact_date]
+    joined = left.join(right, same_key & (right["__pit_start"] <= day) & (right["__pit_end"].isNull() | (day <= right["__pit_end"])),
+                       "left")
+    return joined.select(*[left[c] for c in facts.columns], *[F.col(f"__pit_{c}").alias(c) for c in take])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.codes import resolve_gender
+from strata.operators.joins import lookup_left
 from strata.plans import silver
 from strata.sources.tables import read_raw
 
@@ -112,13 +113,11 @@ def build_sales_enriched(fact: DataFrame, dim_product: DataFrame, dim_customer:
     """Every fact line once, with its current product and customer attributes.
 
     Both dimensions are first reduced to one row per join key, so the left
-    joins cannot duplicate lines. Adaptive execution broadcasts a dimension
-    whose size in bytes allows it and otherwise splits the partitions of hot
-    product or customer keys.
+    joins cannot duplicate lines. The lines of frequent products and customers,
+    and those without a customer, are spread over all tasks.
     """
-    products, customers = one_product_per_sales_key(dim_product), one_customer_per_id(dim_customer)
-    joined = (fact.join(products, fact["sls_prd_key"] == products["__product_key"], "left")
-              .join(customers, fact["sls_cust_id"] == customers["__customer_id"], "left"))
+    joined = lookup_left(lookup_left(fact, one_product_per_sales_key(dim_product), "sls_prd_key", "__product_key"),
+                         one_customer_per_id(dim_customer), "sls_cust_id", "__customer_id")
     return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         F.col("sls_order_dt_new").alias("order_date"), F.col("sls_ship_dt_new").alias("ship_date"),

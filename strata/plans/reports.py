@@ -1,10 +1,9 @@
 """Reports over the star schema.
 
-Most reports read ``sales_enriched`` and aggregate it; Spark prunes the
-columns (and drops a dimension join a report does not use, because each
-dimension is reduced to one row per key by an aggregate first). Aggregates
-are two-phase, so hot product or customer keys are combined map-side before
-any shuffle.
+Reports by product or customer attributes first sum the fact per product or
+customer, and then join the dimension to the sums: the lines of a frequent key
+are combined before any shuffle, and only sums are joined. Reports that need
+both dimensions read ``sales_enriched``.
 """
 
 from __future__ import annotations
@@ -36,6 +35,34 @@ def _lines() -> F.Column:
     return F.count(F.lit(1)).alias("lines")
 
 
+def _sums(*names: str) -> list[F.Column]:
+    """Totals of sums that were made per key before a join."""
+    types = {"revenue": TOTAL}
+    return [F.sum(n).cast(types.get(n, "bigint")).alias(n) for n in names]
+
+
+def sums_by_product(fact: DataFrame, dim_product: DataFrame, *groups: F.Column) -> DataFrame:
+    """Revenue, units and lines per product key and ``groups``, with the current product's attributes."""
+    sums = fact.groupBy("sls_prd_key", *groups).agg(_revenue("sls_sales"), F.sum("sls_quantity").alias("quantity"), _lines())
+    products = gold.one_product_per_sales_key(dim_product)
+    return sums.join(products, sums["sls_prd_key"] == products["__product_key"], "left")
+
+
+def sums_by_customer(fact: DataFrame, dim_customer: DataFrame, *groups: F.Column) -> DataFrame:
+    """Revenue and lines per customer id and ``groups``, with the customer's attributes; no id is one of the keys."""
+    sums = fact.groupBy("sls_cust_id", *groups).agg(_revenue("sls_sales"), _lines())
+    customers = gold.one_customer_per_id(dim_customer)
+    return sums.join(customers, sums["sls_cust_id"] == customers["__customer_id"], "left")
+
+
+def _by_product(spark: SparkSession, root: str, *groups: F.Column) -> DataFrame:
+    return sums_by_product(gold.gold_fact_sales(spark, root), gold.gold_dim_product(spark, root), *groups)
+
+
+def _by_customer(spark: SparkSession, root: str, *groups: F.Column) -> DataFrame:
+    return sums_by_customer(gold.gold_fact_sales(spark, root), gold.gold_dim_customer(spark, root), *groups)
+
+
 def sales_by_country_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units, lines and orders by customer country and product category."""
     e = gold.sales_enriched(spark, root)
@@ -46,20 +73,16 @@ def sales_by_country_category(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and lines per calendar month of the order date and product category."""
-    e = gold.sales_enriched(spark, root).filter(F.col("order_date").isNotNull())
-    return (e.groupBy(month_start("order_date").alias("month"), "category")
-            .agg(_revenue(), _lines()))
+    monthly = _by_product(spark, root, month_start("sls_order_dt_new").alias("month")).filter(F.col("month").isNotNull())
+    return monthly.groupBy("month", "category").agg(*_sums("revenue", "lines"))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the highest revenue in each category."""
-    e = gold.sales_enriched(spark, root)
-    per_product = e.groupBy("category", "sls_prd_key").agg(
-        F.max("product_name").alias("product_name"), _revenue())
-    ranked = top_k_per_group(per_product, ["category"],
+    ranked = top_k_per_group(_by_product(spark, root), ["category"],
                              [F.col("revenue").desc_nulls_last(), F.col("sls_prd_key").asc()],
                              TOP_PRODUCTS_PER_CATEGORY)
-    return ranked.select("category", "rank", "sls_prd_key", "product_name", "revenue")
+    return ranked.select("category", "rank", "sls_prd_key", F.col("prd_name").alias("product_name"), "revenue")
 
 
 def _customer_lifetime(fact: DataFrame) -> DataFrame:
@@ -111,9 +134,13 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
 
     Cost uses the product version valid on the order date; the category is
     that of the current product for the sales key, as in ``sales_enriched``.
+    Lines are summed per product and day before the versions are looked up.
     """
-    lines = _with_product_version(gold.gold_fact_sales(spark, root), silver.silver_prd_info(spark, root))
-    lines = lines.filter(F.col("order_date").isNotNull())
+    daily = gold.gold_fact_sales(spark, root).filter(F.col("sls_order_dt_new").isNotNull()).groupBy(
+        "sls_prd_key", "sls_order_dt_new").agg(
+        F.lit(None).cast("string").alias("sls_ord_num"), F.sum("sls_quantity").alias("sls_quantity"),
+        F.sum("sls_sales").alias("sls_sales"))
+    lines = _with_product_version(daily, silver.silver_prd_info(spark, root))
     categories = gold.one_product_per_sales_key(gold.gold_dim_product(spark, root)).select("__product_key", "category")
     joined = lines.join(categories, lines["sls_prd_key"] == categories["__product_key"], "left")
     totals = joined.groupBy(F.year("order_date").alias("year"), "category").agg(
@@ -163,12 +190,12 @@ def customer_address_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, buyers and lines by the customer's age at the order, in ten-year bands."""
-    e = gold.sales_enriched(spark, root)
+    daily = _by_customer(spark, root, F.col("sls_order_dt_new").alias("order_date"))
     age = full_years_between("birthdate", "order_date")
     low = F.floor(age / 10).cast("int") * 10
     band = F.when(age >= 0, F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))
-    return e.groupBy(band.alias("age_band")).agg(
-        F.count_distinct("sls_cust_id").alias("customers"), _lines(), _revenue())
+    return daily.groupBy(band.alias("age_band")).agg(
+        F.count_distinct("sls_cust_id").alias("customers"), *_sums("lines", "revenue"))
 
 
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -198,9 +225,7 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_rank_in_country(spark: SparkSession, root: str) -> DataFrame:
     """The five customers with the highest revenue in each country."""
-    e = gold.sales_enriched(spark, root).filter(F.col("sls_cust_id").isNotNull())
-    per_customer = e.groupBy("country", "sls_cust_id").agg(_revenue())
-    ranked = top_k_per_group(per_customer, ["country"],
+    ranked = top_k_per_group(_by_customer(spark, root).filter(F.col("sls_cust_id").isNotNull()), ["country"],
                              [F.col("revenue").desc_nulls_last(), F.col("sls_cust_id").asc()],
                              TOP_CUSTOMERS_PER_COUNTRY)
     return ranked.select("country", "rank", "sls_cust_id", "revenue")
@@ -208,9 +233,8 @@ def customer_rank_in_country(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, buyers and lines by resolved gender and marital status."""
-    e = gold.sales_enriched(spark, root)
-    return e.groupBy("gender", "marital_status").agg(
-        F.count_distinct("sls_cust_id").alias("customers"), _lines(), _revenue())
+    return _by_customer(spark, root).groupBy("gender", "marital_status").agg(
+        F.count("sls_cust_id").alias("customers"), *_sums("lines", "revenue"))
 
 
 def product_cost_history(spark: SparkSession, root: str) -> DataFrame:
@@ -224,8 +248,8 @@ def product_cost_history(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by category and subcategory with category subtotals and a grand total."""
-    e = gold.sales_enriched(spark, root)
-    rolled = e.rollup("category", "subcategory").agg(_revenue(), _lines(), F.grouping_id().alias("__gid"))
+    rolled = _by_product(spark, root).rollup("category", "subcategory").agg(
+        *_sums("revenue", "lines"), F.grouping_id().alias("__gid"))
     level = (F.when(F.col("__gid") == 0, "subcategory").when(F.col("__gid") == 1, "category")
              .otherwise("total"))
     return rolled.select(level.alias("level"), "category", "subcategory", "revenue", "lines")
@@ -233,9 +257,8 @@ def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category and year with the previous calendar year's revenue and the growth rate."""
-    e = gold.sales_enriched(spark, root).filter(F.col("order_date").isNotNull())
-    yearly = e.groupBy("category", F.year("order_date").alias("year")).agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast(TOTAL).alias("revenue"))
+    yearly = _by_product(spark, root, F.year("sls_order_dt_new").alias("year")).filter(F.col("year").isNotNull()) \
+        .groupBy("category", "year").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL).alias("revenue"))
     w = Window.partitionBy("category").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev = F.when(prev_year == F.col("year") - 1, F.lag("revenue").over(w))
@@ -308,9 +331,7 @@ def late_arriving_orders(spark: SparkSession, root: str, grace_days: int = LATE_
 
 def sales_by_product_line(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and lines by product category and product line code, codes as they arrive."""
-    e = gold.sales_enriched(spark, root)
-    return e.groupBy("category", "prd_line").agg(
-        _revenue(), F.sum("quantity").cast("bigint").alias("quantity"), _lines())
+    return _by_product(spark, root).groupBy("category", "prd_line").agg(*_sums("revenue", "quantity", "lines"))
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables, used to test the reports above.
