@@ -198,6 +198,37 @@ def sales_by_age_band(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("sls_cust_id").alias("customers"), *_sums("lines", "revenue"))
 
 
+def monthly_key_figures(fact: DataFrame) -> DataFrame:
+    """Revenue, orders and buyers of every month from the first to the last with sales, with totals to date.
+
+    A month without sales has zeros. A buyer is new in the month of their
+    first line. Lines are reduced to one row per month, or per customer and
+    month, before anything is joined.
+    """
+    lines = fact.select("sls_cust_id", "sls_ord_num", "sls_sales", month_start("sls_order_dt_new").alias("month")) \
+        .filter(F.col("month").isNotNull())
+    sales = lines.groupBy("month").agg(_revenue("sls_sales"), F.count_distinct("sls_ord_num").alias("orders"))
+    active = lines.select("sls_cust_id", "month").dropna().distinct()
+    buyers = active.groupBy("month").agg(F.count("*").alias("buyers"))
+    new = active.groupBy("sls_cust_id").agg(F.min("month").alias("month")).groupBy("month").agg(F.count("*").alias("new_buyers"))
+    calendar = lines.agg(F.min("month").alias("first"), F.max("month").alias("last")).dropna() \
+        .select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    months = calendar.join(sales, "month", "left").join(buyers, "month", "left").join(new, "month", "left") \
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(TOTAL)).fillna(0, ["orders", "buyers", "new_buyers"])
+    # There are no gaps, so the row before of the same calendar month is that of the year before.
+    year = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select(
+        "month", "revenue", "orders", "buyers", "new_buyers",
+        F.when(F.col("orders") > 0, F.col("revenue").cast("double") / F.col("orders")).alias("avg_order_value"),
+        F.sum("revenue").over(year).cast(TOTAL).alias("revenue_ytd"),
+        F.lag("revenue").over(Window.partitionBy(F.month("month")).orderBy("month")).alias("revenue_prev_year"))
+
+
+def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly key figures of all sales, for dashboards."""
+    return monthly_key_figures(gold.gold_fact_sales(spark, root))
+
+
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Registrations per calendar month of the cleaned customers (NULL month for unknown dates)."""
     ci = silver.silver_cust_info(spark, root)
@@ -421,6 +452,22 @@ SELECT CASE WHEN age >= 0 THEN CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VAR
 FROM aged GROUP BY 1
 """
 
+MONTHLY_KPIS_SQL = _F + """
+, lines AS (SELECT *, CAST(date_trunc('month', sls_order_dt_new) AS DATE) AS month FROM fact_sales WHERE sls_order_dt_new IS NOT NULL),
+calendar AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM lines),
+firsts AS (SELECT sls_cust_id, min(month) AS month FROM lines WHERE sls_cust_id IS NOT NULL GROUP BY 1),
+figures AS (
+  SELECT c.month, CAST(coalesce(sum(l.sls_sales), 0) AS DECIMAL(38,2)) AS revenue, count(DISTINCT l.sls_ord_num) AS orders,
+         count(DISTINCT l.sls_cust_id) AS buyers, (SELECT count(*) FROM firsts f WHERE f.month = c.month) AS new_buyers
+  FROM calendar c LEFT JOIN lines l ON l.month = c.month GROUP BY c.month)
+SELECT f.month, f.revenue, f.orders, f.buyers, f.new_buyers,
+       CASE WHEN f.orders > 0 THEN CAST(f.revenue AS DOUBLE) / f.orders END AS avg_order_value,
+       CAST((SELECT sum(y.revenue) FROM figures y WHERE year(y.month) = year(f.month) AND y.month <= f.month) AS DECIMAL(38,2))
+         AS revenue_ytd,
+       p.revenue AS revenue_prev_year
+FROM figures f LEFT JOIN figures p ON p.month = f.month - INTERVAL 1 YEAR
+"""
+
 NEW_CUSTOMERS_BY_MONTH_SQL = "WITH silver_cust_info AS (" + silver.SILVER_CUST_INFO_SQL + """)
 SELECT CAST(date_trunc('month', cst_create_date) AS DATE) AS month, count(*) AS new_customers
 FROM silver_cust_info GROUP BY 1

@@ -3,6 +3,8 @@ table versions work the same on local disk, HDFS or object stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +45,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; fails if there is one of that name."""
+    fs, hpath = _fs_and_path(spark, path)
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if fs.exists(hpath) or not fs.rename(_fs_and_path(spark, draft)[1], hpath):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is none."""
     fs, hpath = _fs_and_path(spark, path)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("cust_info", "cust_dim", "loc_dim", "prd_info", "parts_category", "sales_details")
+RAW_TABLES = ("cust_info", "cust_dim", "loc_dim", "prd_info", "parts_category", "sales_details", "loc_loads")
 
 
 def data_root(scale: str) -> str:
