@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tasks import column
+from strata.operators.joins import lookup_left
 from strata.session import scratch_path, ship_library, work_root
 
 CHUNK = 1 << 20
+#: Archive bytes that one task reads back.
+READ_BYTES = 16 << 20
 GZIP = 31  # zlib's window setting for gzip headers and trailers
 
 INDEX = "archive string, offset long, length long, record_id string"
@@ -60,11 +63,12 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     ship_library(spark)
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(column(html_column).cast("string"), F.lit(""))
+    # Only ids and digests decide what is stored. The pages of a payload with very many copies are spread over all tasks.
     rows = pages.select(column(id_column).alias("id"), column(url_column).cast("string").alias("url"),
                         html.cast("binary").alias("payload"), F.sha1(html.cast("binary")).alias("digest"))
     shared = rows.filter(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest") \
-        .agg(F.max("id").alias("stored"), F.count("*").alias("n")).filter("n > 1").select("digest", "stored")
-    records = rows.join(shared, "digest", "left").select(
+        .agg(F.max("id").alias("stored"), F.count("*").alias("n")).filter("n > 1").select(F.col("digest").alias("shared"), "stored")
+    records = lookup_left(rows, shared, "digest", "shared").select(
         F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "payload", "digest",
         F.when(~F.col("id").eqNullSafe(F.col("stored")), F.col("stored")).cast("string").alias("refers_to"))
 
@@ -173,7 +177,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Read the records of an index, each by its place in the archive, in any number of tasks.
+    """Read the records of an index, each by its place in the archive, in as many tasks as the archives are large.
 
     Returns ``record_id``, ``record_type``, ``refers_to`` and the length and
     SHA-1 of the payload. A revisit has those of the payload that it refers to.
@@ -207,7 +211,8 @@ def read_records(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)]
                                              if rows else [pa.array([], t) for t in schema.types], schema=schema)
 
-    return index.repartition(F.col("archive"), F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("archive", "offset") \
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    return index.repartition(tasks, F.col("archive"), F.floor(F.col("offset") / READ_BYTES)).sortWithinPartitions("archive", "offset") \
         .mapInArrow(run, RECORD)
 
 

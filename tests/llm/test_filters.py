@@ -1,11 +1,14 @@
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from strata.llm.quality_classifier import GradeModel, fit_cumulative_link, fit_grades, grade_documents
-from strata.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from strata.llm.quality_classifier import BUCKETS, GradeModel, fit_cumulative_link, fit_grades, grade_documents
+from strata.llm.text import mix
+from strata.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity, tokens
 from strata.llm.warc import normalise_archives, read_records, write_archives
 from strata.session import scratch_path
 from tests.llm.helpers import ODD_TEXTS, documents, prose
@@ -119,6 +122,84 @@ def test_every_record_is_a_gzip_member_with_an_index_line(archived):
         assert all(p.startswith(b"WARC/1.1\r\n") for p in parts) and b"".join(parts) == gzip.decompress(data)
 
 
+def test_copies_of_one_page_are_spread_over_archives_and_readers(spark, monkeypatch):
+    html = ["<p>" + "same " * 300 + "</p>"] * 900 + [f"<p>{prose(i, 150)}</p>" for i in range(100)]
+    pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string").repartition(4)
+    folder = scratch_path(spark, "archives")
+    adaptive, joins = (spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        index = normalise_archives(write_archives(pages, f"{folder}/a"), f"{folder}/b")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    sizes = [len(rows) for _, rows in index_by_file(index)]
+    assert sum(sizes) == 1000 and max(sizes) < 500
+    monkeypatch.setattr("strata.llm.warc.READ_BYTES", 20_000)
+    rows = read_records(index)
+    assert rows.rdd.getNumPartitions() == 1 + index.agg({"length": "sum"}).first()[0] // 20_000 > 3
+    kinds = {r.record_id: (r.record_type, r.refers_to) for r in rows.collect()}
+    assert len(kinds) == 1000 and kinds["urn:x-page:899"] == ("response", None)
+    assert sum(k == ("revisit", "urn:x-page:899") for k in kinds.values()) == 899
+
+
+def test_compression_limits_move_smoothly_as_texts_are_added(spark):
+    from pyspark.sql import functions as F
+
+    from strata.llm.quality_rules import usual_ratios
+
+    schema = "n_bytes long, crc long, width int, band double, compressed_share double, chunks array<double>, base_failed boolean"
+    rows = [(5000 + i, i, 1, 49.0, 0.4 + 0.01 * (i % 5), [], False) for i in range(60)]
+    measured = spark.createDataFrame(rows, schema)
+    frames = [usual_ratios(measured.filter(F.col("crc") < n)).withColumn("n", F.lit(n)) for n in (1, 2, 3, 5, 10, 20, 29, 30, 31, 45, 60)]
+    ranges = {}
+    for df in frames:
+        r = df.first()
+        ranges[r.n] = (r.low, r.high)
+    widths = [high - low for low, high in ranges.values()]
+    assert len(ranges) == 11 and widths[0] > 0.6 and widths[-1] < 0.25
+    assert all(abs(ranges[30][k] - ranges[n][k]) < 0.02 for n in (29, 31) for k in (0, 1))
+
+
+def test_grades_follow_from_the_features_of_each_text(spark):
+    """P(grade > k) = 1 / (1 + exp(threshold k - w x)), with features counted one text and one character run at a time."""
+    draw = np.random.default_rng(2)
+    model = GradeModel(draw.normal(size=BUCKETS).astype(np.float32), np.array([-0.5, 0.25]), np.array([0, 1, 3]))
+    texts = [t or "" for t in ODD_TEXTS] + [prose(i, 5 + 40 * i) for i in range(12)]
+    room = BUCKETS - 16
+    rows = {r.doc_id: r for r in grade_documents(documents(spark, texts), model, least=1).collect()}
+    for i, text in enumerate(texts):
+        data, x = text.encode(), np.zeros(BUCKETS)
+        for run in zip(data, data[1:], data[2:], strict=False):
+            value = np.array([run[0] | run[1] << 8 | run[2] << 16], np.uint64)
+            x[int(mix(value)[0]) % room] += 1 / (len(data) - 2)
+        x = np.sqrt(x)
+        own = [w for w in re.split(rb"[ \t-\r]+", data) if w]
+        x[room + min(7, int(8 * (1 - len(set(own)) / len(own)) if own else 0))] = 1
+        x[room + 8 + min(7, len(own).bit_length() // 2)] = 1
+        above = [1 / (1 + math.exp(t - float(x @ model.weights))) for t in model.thresholds]
+        assert rows[i].tail_probability == pytest.approx(above[0], abs=1e-4)
+        assert rows[i].expected_grade == pytest.approx((above[0] - above[1]) + 3 * above[1], abs=1e-3)
+        assert rows[i].kept == (rows[i].tail_probability >= 0.4)
+
+
+def test_toxic_scores_follow_from_the_passages(spark):
+    """Worked out by hand for a model with one made-up toxic word, worth 3; every other word takes 0.5 from a passage."""
+    word = np.array([tokens(pa.array(["grimpot"], pa.large_string()))[0][0]])
+    model = ToxicityModel(word, np.array([3.0]), 0.1, 0.5, 1.2, 0.01, np.array([1.0, 3.0, 6.0]))
+    #: Text, its number of words, and the scores of its passages.
+    cases = [("", 0, []), ("kind words", 2, []), ("a grimpot b", 3, [3.0]), ("Grimpot x GRIMPOT!", 3, [5.5]),
+             ("grimpot " + "x " * 7 + "grimpot", 9, [3.0, 3.0])]
+    docs = documents(spark, [c[0] for c in cases])
+    rows = {r.doc_id: r for r in score_toxicity(docs.union(docs), model).collect()}
+    for i, (_, n, scores) in enumerate(cases):
+        by_chance = math.prod(min(1.0, 0.01 * n * math.exp(-1.2 * s)) for s in scores)
+        as_low = (sum(u <= max(scores, default=0) for u in model.usual) + 0.5) / 4
+        odds = 0.1 / 0.9 * as_low / by_chance
+        assert rows[i].score == pytest.approx(odds / (1 + odds))
+
+
 def index_by_file(index):
     rows = sorted(index.collect(), key=lambda r: (r.archive, r.offset))
     return [((name,), [r for r in rows if r.archive == name]) for name in dict.fromkeys(r.archive for r in rows)]

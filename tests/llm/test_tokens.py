@@ -118,6 +118,23 @@ def test_token_files_hold_all_ids_in_order(spark):
         before += len(ids)
 
 
+def test_readers_of_token_files_skip_what_holds_no_wanted_document(spark):
+    docs = spark.range(9000).selectExpr("id * 2 as doc_id", "concat('text ', id) as text")
+    path = write_token_files(docs, scratch_path(spark, "token-files"), tokenizer(FILES[1]))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for wanted, found, most in ((7000, 1, 1000), (7001, 0, 0)):  # the Bloom filter knows that there is no odd id
+            rows = spark.read.orc(path).filter(f"doc_id = {wanted}")
+            assert len(rows.collect()) == found
+            plan = rows._jdf.queryExecution().executedPlan()
+            while plan.children().nonEmpty():
+                plan = plan.children().head()
+            assert plan.metrics().apply("numOutputRows").value() <= most
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_empty_tables_and_null_ids(spark):
     empty = documents(spark, ["x"]).limit(0)
     file = tokenizer(FILES[0])
