@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import lookup_left
 from strata.session import work_root
 
 
@@ -13,9 +14,9 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
 
     Alternates two steps until nothing changes: every node passes its larger
     neighbours, then its smaller ones, to the smallest node it knows. Each step
-    takes a minimum per node and joins it back, so no node's neighbours are
-    ever gathered in one place, and long chains shrink to half or less each
-    time. Every round is checkpointed to the shared folder.
+    takes a minimum per node and joins it back, with the links of nodes that
+    have very many spread over all tasks, and long chains shrink to half or less
+    each time. Every round is checkpointed to the shared folder.
     """
     work_root(links.sparkSession)
     edges = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")) \
@@ -23,10 +24,10 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(smallest, "u").select(F.explode(F.array(
+        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")).withColumnRenamed("u", "of")
+        large = lookup_left(both, lowest, "u", "of").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "of")
+        small = lookup_left(large, smallest, "u", "of").select(F.explode(F.array(
             F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e")) \
             .select("e.*").filter("u <> v").distinct()
         edges = small.checkpoint()

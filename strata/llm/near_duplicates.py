@@ -16,6 +16,7 @@ from strata.llm.components import connected_components
 from strata.llm.tasks import TASK_SLICE_BYTES, column, per_text
 from strata.llm.text import mix, text_slices, windows, words
 from strata.llm.tokenizer import ragged
+from strata.operators.joins import lookup_left
 from strata.session import ship_library, work_root
 
 SHINGLE_WORDS = 5
@@ -229,8 +230,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
                                      .union(links(second)))
     group = found.join(smallest, "node").groupBy("component").agg(F.min("id").alias("component_id"))
     named = smallest.join(found, "node", "left").join(group, "component", "left") \
-        .select("node", F.coalesce("component_id", "id").alias("component_id"))
-    return sketches.join(named, "node", "left").select(
+        .select(F.col("node").alias("of"), F.coalesce("component_id", "id").alias("component_id"))
+    # Copies of one text have the same node, and texts without words have none.
+    return lookup_left(sketches.select("id", "n_shingles", "node"), named, "node", "of").select(
         F.col("id").alias(id_column), "n_shingles",
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")) \
         .withColumn("kept", column(id_column).eqNullSafe(F.col("component_id")))
