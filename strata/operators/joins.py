@@ -13,7 +13,7 @@ SPREAD = "__spread"
 
 
 def spread_keys(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                hot_keys: int = HOT_KEYS) -> tuple[DataFrame, DataFrame, Column]:
+                hot_keys: int = HOT_KEYS, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame, Column]:
     """Prepare a left join so that no key gathers its rows in one task.
 
     Returns both sides and the join condition. The rows of the ``hot_keys``
@@ -21,10 +21,12 @@ def spread_keys(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key:
     rows of these keys are repeated for each number. Rows without a key get a
     number too: they find nothing, but would otherwise all meet in one task.
     The numbers follow from the rows alone, so a repeated task gives the same ones.
+    Keys are counted in ``counted`` if given: a table with the same keys that costs
+    less to read, such as ``facts`` before an earlier join.
     """
     parts = PARTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # At most ``hot_keys`` rows.
-    hot = F.broadcast(facts.select(F.col(fact_key).alias("__hot")).dropna().groupBy("__hot").agg(F.count("*").alias("__n"))
+    hot = F.broadcast((counted or facts).select(F.col(fact_key).alias("__hot")).dropna().groupBy("__hot").agg(F.count("*").alias("__n"))
                       .orderBy(F.desc("__n"), "__hot").limit(hot_keys).select("__hot"))
     number = F.pmod(F.xxhash64(*(facts[c] for c in facts.columns)), F.lit(parts)).cast("int")
     left = facts.join(hot, facts[fact_key] == hot["__hot"], "left").withColumn(
@@ -34,7 +36,8 @@ def spread_keys(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key:
     return left, right, (left[fact_key] == right[lookup_key]) & (left[SPREAD] == right[f"{SPREAD}_of"])
 
 
-def lookup_left(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str) -> DataFrame:
+def lookup_left(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
+                counted: DataFrame | None = None) -> DataFrame:
     """Every fact row with the lookup row of its key; the lookup has one row per key at most."""
-    left, right, condition = spread_keys(facts, lookup, fact_key, lookup_key)
+    left, right, condition = spread_keys(facts, lookup, fact_key, lookup_key, counted=counted)
     return left.join(right, condition, "left").drop(SPREAD, f"{SPREAD}_of")

@@ -117,7 +117,7 @@ def build_sales_enriched(fact: DataFrame, dim_product: DataFrame, dim_customer:
     and those without a customer, are spread over all tasks.
     """
     joined = lookup_left(lookup_left(fact, one_product_per_sales_key(dim_product), "sls_prd_key", "__product_key"),
-                         one_customer_per_id(dim_customer), "sls_cust_id", "__customer_id")
+                         one_customer_per_id(dim_customer), "sls_cust_id", "__customer_id", counted=fact)
     return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         F.col("sls_order_dt_new").alias("order_date"), F.col("sls_ship_dt_new").alias("ship_date"),
