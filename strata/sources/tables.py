@@ -82,13 +82,14 @@ def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 NULL_SENTINEL = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False) -> DataFrame:
     """Read a comma-separated extract with a header row and an explicit schema.
 
     Values are kept exactly: padding is not trimmed, an empty unquoted field
     is NULL while a quoted empty field (``""``) stays an empty string, and a
     value that its column type cannot hold exactly fails the read. Line
-    endings may be LF or CRLF.
+    endings may be LF or CRLF. With ``line_breaks``, values may hold line breaks;
+    each file is then read by one task, and its lines must end in LF.
     """
     wide = StructType([StructField(f.name, WIDE_DECIMAL if isinstance(f.dataType, DecimalType) else f.dataType)
                        for f in schema.fields])
@@ -103,12 +104,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", False)
+        .options(**({"multiLine": True, "lineSep": "\n"} if line_breaks else {}))
         .schema(wide)
         .csv(path)
     )
     return conform_to_schema(df, schema)
 
 
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
+    """Write a table as CSV files with a header each, in the form that :func:`read_csv` reads with ``line_breaks``.
+
+    NULL is an empty field and empty text a quoted one. The folder must be new.
+    """
+    df.write.option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", '""') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("lineSep", "\n") \
+        .option("dateFormat", "yyyy-MM-dd").option("maxRecordsPerFile", rows_per_file).csv(path)
+    return path
+
+
 def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
     """``SELECT *`` from a registered table or view, or from a Parquet folder."""
     if os.path.sep in name_or_path or "://" in name_or_path:

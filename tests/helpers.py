@@ -34,6 +34,8 @@ def _norm(v):
         return v.normalize() if v == v.to_integral_value() else v
     if isinstance(v, datetime.datetime):
         return v.date() if v.time() == datetime.time() else v
+    if isinstance(v, dict):  # a struct, as DuckDB returns it
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
