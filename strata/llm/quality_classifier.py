@@ -116,7 +116,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, least: float | None = No
     input row: the id, ``expected_grade``, ``tail_probability`` and ``kept``
     (the probability is at least ``certainty``). A null text counts as empty
     and is graded like any other. A model with a single grade keeps all rows
-    if that grade is enough.
+    if that grade is enough. Null ids and repeated rows stay as they are, and an
+    empty table gives an empty result.
     """
     wanted = model.grades[min(1, len(model.grades) - 1)] if least is None else least
 

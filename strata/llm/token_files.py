@@ -30,6 +30,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     holds ``part`` and ``start_in_part``; :func:`read_token_files` turns them
     into positions over all documents. Null ids come first, and rows with the
     same id follow each other in the order of their text. ``path`` must not exist.
+    An empty table gives files without rows.
     """
     definition = read_definition(tokenizer_path)
     ship_library(docs.sparkSession)

@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     with the largest id are stored, and the others refer to it. A null payload
     is empty. Files have new names at every attempt, and only those of finished
     tasks are listed, so a repeated task does no harm. ``folder`` has to be
-    reachable by all tasks.
+    reachable by all tasks. An empty table gives no records.
     """
     spark = pages.sparkSession
     work_root(spark)

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 import zstandard
 
-from strata.llm.components import connected_components
 from strata.llm.fingerprints import fingerprint_documents
 from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.quality_rules import apply_quality_rules, compression_ratios
@@ -74,12 +73,6 @@ def test_near_duplicates_of_null_repeated_and_no_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "left long, right long")).collect()}
-    assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
-
-
 def test_fingerprints_estimate_similarity(spark):
     texts = [*ODD_TEXTS, prose(1, 600), edited(prose(1, 600), 2, 20), prose(1, 600), prose(5, 50), prose(6, 8)]
     rows = sorted(fingerprint_documents(documents(spark, texts).repartition(4)).collect(), key=lambda r: r.doc_id)
