@@ -16,14 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, checks, gold, reports, silver, warehouse
+from strata.plans import analytics, checks, customers, exports, gold, recommendations, reports, silver, warehouse
 from strata.session import build_session
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes ``(spark, root)``, by name."""
     found = {}
-    for module in (silver, gold, checks, reports, analytics):
+    for module in (silver, gold, checks, reports, analytics, customers, exports, recommendations):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")

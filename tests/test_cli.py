@@ -9,7 +9,7 @@ from tests.helpers import data_root
 def test_list_and_query(spark, capsys):
     assert main(["list"], spark) == 0
     listed = capsys.readouterr().out.split()
-    assert "sales_by_country_category" in listed and "silver_cust_info" in listed
+    assert {"sales_by_country_category", "silver_cust_info", "customer_files", "product_recommendations"} <= set(listed)
     out = tempfile.mkdtemp(prefix="cli-") + "/report"
     assert main(["query", "country_distribution", "--root", data_root("sf0.001"), "--out", out], spark) == 0
     assert spark.read.parquet(out).count() == jobs()["country_distribution"](spark, data_root("sf0.001")).count()
