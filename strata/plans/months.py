@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import month_start
 from strata.sources import storage
 from strata.sources.snapshots import Snapshot, content_digest, latest_snapshot, publish, read_folders
-from strata.sources.tables import write_layer
+from strata.sources.tables import cluster_rows, write_layer
 
 ORDER_DATE = "sls_order_dt_new"
 MONEY_TOTAL = "decimal(38,2)"
@@ -24,9 +24,7 @@ def _write_months(fact: DataFrame, folder: str) -> dict[str, list[str]]:
     The rows are dealt by ranges of month, date and order number: a file holds
     neighbouring days, and a large month is written by several tasks.
     """
-    month = month_start(ORDER_DATE)
-    ordered = fact.withColumn("month", month).repartitionByRange("month", ORDER_DATE, "sls_ord_num") \
-        .sortWithinPartitions("month", ORDER_DATE, "sls_ord_num")
+    ordered = cluster_rows(fact.withColumn("month", month_start(ORDER_DATE)), "month", ORDER_DATE, "sls_ord_num")
     write_layer(ordered, folder, partition_by=["month"], overwrite=False)
     names = [n for n in storage.list_children(fact.sparkSession, folder) if n.startswith("month=")]
     return {n.removeprefix("month="): [f"{folder}/{n}"] for n in names}

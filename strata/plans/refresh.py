@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold
-from strata.plans.warehouse import SILVER_JOBS, build_warehouse, layer_path
+from strata.plans.warehouse import FACT_ORDER, SILVER_JOBS, build_warehouse, layer_path
 from strata.session import scratch_path
 from strata.sources import storage
 from strata.sources.schemas import RAW_TABLES
 from strata.sources.snapshots import Snapshot, content_digest, count_changes, latest_snapshot, publish, read_folders
-from strata.sources.tables import create_view, read_layer, read_raw, write_layer
+from strata.sources.tables import cluster_rows, create_view, read_layer, read_raw, write_layer
 
 GOLD_TABLES = ("dim_customer", "dim_product", "fact_sales")
 #: Silver tables whose rows depend on other rows with the same key. All others are cleaned row by row.
@@ -87,7 +87,8 @@ def add_delivery(spark: SparkSession, out: str, delivery: str) -> Snapshot:
 
     landed = {t: write("bronze", t, df, replace=False) for t, df in new.items()}
     touched = {t: landed[t].select(F.col(key).alias("key")).distinct() for t, key in KEYED.items() if t in landed}
-    cleaned = {t: write("silver", t, SILVER_JOBS[t](df), replace=False) for t, df in landed.items() if t not in KEYED}
+    cleaned = {t: write("silver", t, cluster_rows(SILVER_JOBS[t](df), *FACT_ORDER) if t == "sales_details" else SILVER_JOBS[t](df),
+                        replace=False) for t, df in landed.items() if t not in KEYED}
     for t, keys in touched.items():
         rebuild("silver", t, KEYED[t], keys, lambda t=t, keys=keys: SILVER_JOBS[t](rows_of_keys(now("bronze", t), KEYED[t], keys)))
 

@@ -27,7 +27,7 @@ from strata.plans.checks import write_quality_report
 from strata.session import scratch_path
 from strata.sources import storage
 from strata.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from strata.sources.tables import create_view, read_csv, read_layer, read_raw, write_layer
+from strata.sources.tables import cluster_rows, create_view, read_csv, read_layer, read_raw, write_layer
 
 SILVER_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "cust_info": silver.clean_cust_info,
@@ -38,6 +38,9 @@ SILVER_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "parts_category": lambda df: df,
 }
 
+#: How stored sales lines are ordered: most readers ask for a period.
+FACT_ORDER = ("sls_order_dt_new", "sls_ord_num")
+
 # Tables of one layer written at the same time.
 LAYER_WRITE_THREADS = 6
 
@@ -134,7 +137,7 @@ def build_warehouse(spark: SparkSession, root: str, out: str, source_format: str
         "dim_customer": lambda: gold.build_dim_customer(silver_tables["cust_info"], silver_tables["cust_dim"],
                                                         silver_tables["loc_dim"]),
         "dim_product": lambda: gold.build_dim_product(silver_tables["prd_info"], silver_tables["parts_category"]),
-        "fact_sales": lambda: silver_tables["sales_details"],
+        "fact_sales": lambda: cluster_rows(silver_tables["sales_details"], *FACT_ORDER),
     }
     gold_tables = _materialize_all(
         spark, {name: (fn, layer_path(out, "gold", name)) for name, fn in gold_builders.items()}, inputs)

@@ -135,6 +135,15 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def cluster_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows by ranges of ``columns`` and sort them, so that each file written holds neighbouring values.
+
+    Readers that filter by the first column then skip most files and row groups
+    by their statistics. Further columns split a value that many rows share.
+    """
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None, overwrite: bool = True) -> str:
     """Write a table to its own folder.
 

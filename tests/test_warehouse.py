@@ -1,9 +1,11 @@
 """The warehouse build from CSV extracts: values survive the trip exactly, the
 build is repeatable, and a resumed build recomputes only what did not commit."""
 
+import datetime
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import functions as F
@@ -102,3 +104,25 @@ def test_reports_keep_the_fact_total(spark):
     assert reports.sales_by_country_category(spark, root).agg(F.sum("revenue")).first()[0] == fact_total
     by_level = {r.level: r.revenue for r in reports.revenue_rollup(spark, root).filter("level = 'total'").collect()}
     assert by_level["total"] == fact_total
+
+
+def test_one_month_of_stored_sales_lies_in_few_files(spark):
+    """Read from the footers, as readers do to skip files and row groups."""
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the test table would fit into one file
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        fact = warehouse.build_warehouse(spark, data_root("sf0.01"), tempfile.mkdtemp(prefix="layout-"))["gold"]["fact_sales"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    month = (datetime.date(2024, 3, 1), datetime.date(2024, 3, 31))
+    groups = touched = 0
+    for file in fact.inputFiles():
+        footer = pq.ParquetFile(file.removeprefix("file://")).metadata
+        place = footer.schema.names.index("sls_order_dt_new")
+        for i in range(footer.num_row_groups):
+            stats = footer.row_group(i).column(place).statistics
+            groups += 1
+            touched += stats.has_min_max and stats.min <= month[1] and stats.max >= month[0]
+    assert groups >= 20 and 1 <= touched <= 3
