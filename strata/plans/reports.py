@@ -409,6 +409,27 @@ SELECT sls_ord_num, min(sls_cust_id) AS sls_cust_id, min(sls_order_dt_new) AS or
 FROM fact_sales GROUP BY sls_ord_num
 """
 
+REPEAT_PURCHASE_INTERVAL_SQL = _E + """
+, orders AS (SELECT sls_cust_id, sls_ord_num, min(country) AS country, min(order_date) AS day FROM sales_enriched
+             WHERE sls_cust_id IS NOT NULL AND order_date IS NOT NULL GROUP BY sls_cust_id, sls_ord_num),
+steps AS (SELECT sls_cust_id, country, year(min(day) OVER (PARTITION BY sls_cust_id)) AS first_order_year,
+                 day - lag(day) OVER (PARTITION BY sls_cust_id ORDER BY day, sls_ord_num) AS days FROM orders)
+SELECT country, CAST(first_order_year AS INTEGER) AS first_order_year, count(DISTINCT sls_cust_id) AS customers,
+       count(DISTINCT sls_cust_id) FILTER (WHERE days IS NOT NULL) AS repeat_customers, count(days) AS intervals,
+       avg(days) AS avg_days, CAST(median(days) AS DOUBLE) AS median_days
+FROM steps GROUP BY country, first_order_year
+"""
+
+# The location loads are cleaned as the location table is.
+CUSTOMER_ADDRESS_CHANGES_SQL = "WITH loads AS (" + silver.SILVER_LOC_DIM_SQL.replace(
+    "FROM loc_dim", ", load_date FROM loc_loads") + """),
+known AS (SELECT cid, load_date, min(cntry) AS cntry FROM loads WHERE cid IS NOT NULL AND cntry <> 'n/a'
+          GROUP BY cid, load_date HAVING count(DISTINCT cntry) = 1),
+steps AS (SELECT cid, lag(cntry) OVER w AS old_country, cntry AS new_country, lag(load_date) OVER w AS old_load_date,
+                 load_date AS new_load_date FROM known WINDOW w AS (PARTITION BY cid ORDER BY load_date))
+SELECT * FROM steps WHERE old_country <> new_country
+"""
+
 SHIPPING_PERFORMANCE_SQL = _F + """
 SELECT CAST(date_trunc('month', sls_order_dt_new) AS DATE) AS month, count(*) AS lines,
        avg(sls_ship_dt_new - sls_order_dt_new) AS avg_days_to_ship,

@@ -203,6 +203,18 @@ SELECT prd_id, prd_key,
 FROM prd_info
 """
 
+PRODUCT_COST_BACKFILL_SQL = "WITH products AS (" + SILVER_PRD_INFO_SQL + """),
+known AS (
+  SELECT prd_id, prd_cost IS NULL AS missing,
+         last_value(CASE WHEN prd_cost >= 0 THEN {'cost': prd_cost, 'prd_id': prd_id} END IGNORE NULLS) OVER (
+           PARTITION BY prd_key ORDER BY prd_start_dt, prd_id ROWS UNBOUNDED PRECEDING) AS source
+  FROM prd_info)
+SELECT prd_id, prd_key, cat_id, sls_prd_key, prd_nm,
+       CASE WHEN missing AND source IS NOT NULL THEN source.cost ELSE prd_cost END AS prd_cost,
+       prd_line, prd_start_dt, prd_end_dt, CASE WHEN missing THEN source.prd_id END AS cost_from
+FROM products JOIN known USING (prd_id)
+"""
+
 SALES_FIX_SQL = """CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
                  THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS DECIMAL(18,2))"""
 

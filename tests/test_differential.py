@@ -67,6 +67,9 @@ CASES = [
     (reports.rfm_scores, reports.RFM_SCORES_SQL),
     (reports.late_arriving_orders, reports.LATE_ARRIVING_ORDERS_SQL),
     (reports.sales_by_product_line, reports.SALES_BY_PRODUCT_LINE_SQL),
+    (reports.repeat_purchase_interval, reports.REPEAT_PURCHASE_INTERVAL_SQL),
+    (reports.customer_address_changes, reports.CUSTOMER_ADDRESS_CHANGES_SQL),
+    (silver.product_cost_backfill, silver.PRODUCT_COST_BACKFILL_SQL),
     (analytics.approx_top_products, analytics.APPROX_TOP_PRODUCTS_SQL),
     (analytics.product_pair_affinity, analytics.PRODUCT_PAIR_AFFINITY_SQL),
     (sales_stream.sales_stream_daily_revenue, sales_stream.DAILY_REVENUE_SQL),
