@@ -270,7 +270,8 @@ class TextEncoder:
         text_start[at] = True
         led = ~text_start[starts] & (flat[starts - 1] == 0x20)
         begin = starts - led
-        gap_start = np.unique(np.concatenate([at[:-1], ends]))
+        gap_start = np.sort(np.concatenate([at[:-1], ends]), kind="stable")  # both are in order, so this merges them
+        gap_start = gap_start[np.diff(gap_start, prepend=-1) > 0]
         gap_end = np.append(begin, len(flat))[np.searchsorted(starts, gap_start)]
         gap_end = np.minimum(gap_end, np.append(at, len(flat))[np.searchsorted(at, gap_start, "right")])
         alone = starts[~led & ~text_start[starts]] - 1
