@@ -110,8 +110,17 @@ def check_derived_key(df: DataFrame, key: str, prefix: str, id_col: str) -> Data
 
 
 def exact_duplicates(df: DataFrame, copies_col: str = "copies") -> DataFrame:
-    """Distinct rows (NULLs equal) occurring two or more times, with their number of copies."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
+    """Distinct rows (NULLs equal) occurring two or more times, with their number of copies.
+
+    Rows are first counted by a hash, which takes much less memory than whole
+    rows. Only rows whose hash occurs again are then compared in full. The
+    hashes that occur again are the side held in memory, so nothing is sorted.
+    """
+    value = F.xxhash64(*df.columns)
+    again = (df.select(value.alias("__again")).groupBy("__again").agg(F.count(F.lit(1)).alias("__n"))
+             .filter("__n > 1").select("__again").hint("shuffle_hash"))
+    return (df.join(again, value == F.col("__again"), "left_semi")
+            .groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
             .filter(F.col(copies_col) > 1))
 
 

@@ -4,6 +4,7 @@ scan, sales cleansing needs no shuffle, and top-1/top-k reduce before the shuffl
 import pytest
 
 from strata.operators.dedup import keep_latest
+from strata.operators.quality import exact_duplicates
 from strata.plans import analytics, checks, gold, reports, silver
 from strata.sources.tables import read_raw
 from tests.helpers import data_root
@@ -57,3 +58,12 @@ def test_top_one_per_key_is_limited_before_the_shuffle(spark):
     text = plan_text(keep_latest(raw, "cst_id", "cst_create_date"))
     assert "WindowGroupLimit" in text
     assert text.index("WindowGroupLimit") != text.rindex("WindowGroupLimit")
+
+
+def test_rows_are_compared_in_full_only_if_their_hash_occurs_again(spark):
+    # NULLs do not change a hash, so the first two rows have the same one.
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("b", None), ("b", None), (None, None), (None, None), (None, None)], "x string, y string")
+    found = exact_duplicates(rows)
+    assert {tuple(r) for r in found.collect()} == {("b", None, 2), (None, None, 3)}
+    text = plan_text(found)
+    assert "ShuffledHashJoin LeftSemi" in text and "SortMergeJoin" not in text
