@@ -50,9 +50,18 @@ def star_dates(fact: DataFrame) -> DataFrame:
 
 
 def star_fact(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sales line once, with a reference to one row of each dimension."""
-    found = lookup_left(fact, customers.filter(F.col("customer_id").isNotNull()).select("customer_id", "customer_ref"),
-                        "sls_cust_id", "customer_id")
+    """Every sales line once, with a reference to one row of each dimension.
+
+    A customer's reference is the id that the line already has. So only the ids
+    that no customer has are looked up: they are few, and stored first, so that
+    Spark knows their size and need not move the lines for them.
+    """
+    spark = fact.sparkSession
+    strangers = fact.select(F.col("sls_cust_id").alias("__stranger")).dropna().distinct() \
+        .join(customers, F.col("__stranger") == F.col("customer_id"), "left_anti")
+    strangers = read_layer(spark, write_layer(strangers, scratch_path(spark, "unknown-customers"), overwrite=False))
+    found = fact.join(strangers, fact["sls_cust_id"] == strangers["__stranger"], "left") \
+        .withColumn("customer_ref", F.when(F.col("__stranger").isNull(), F.col("sls_cust_id").cast("string"))).drop("__stranger")
     found = lookup_left(found, products.filter(F.col("prd_sls_key").isNotNull()).select("prd_sls_key", "product_ref"),
                         "sls_prd_key", "prd_sls_key", counted=fact)
     unknown = F.lit(UNKNOWN)

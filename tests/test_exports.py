@@ -1,6 +1,7 @@
 """The star schema for BI tools and the files about single customers."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -19,6 +20,7 @@ def test_star_finds_a_row_for_every_line(spark, scale, tmp_path):
     root, out = data_root(scale), str(tmp_path / "star")
     assert_same_rows(exports.bi_star(spark, root, out), exports.BI_STAR_SQL, root)
     star = {name: spark.read.parquet(f"{out}/parquet/{name}") for name in (*exports.REFERENCES, "fact_sales")}
+    assert all(glob.glob(f"{out}/csv/{name}/*.csv.gz") for name in star)
     joined = star["fact_sales"]
     for name, reference in exports.REFERENCES.items():
         joined = joined.join(star[name], reference)
