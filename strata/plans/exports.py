@@ -122,6 +122,7 @@ def bi_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame
 
 
 REGISTRATION = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
+CUSTOMERS_PER_FILE = 50_000
 LINE = ["sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
 
 
@@ -156,12 +157,16 @@ def build_customer_files(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def customer_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write one JSON document per customer, one to a line, and return them as a table."""
+    """Write one JSON document per customer, one to a line, and return them as a table.
+
+    The files are compressed (gzip): most of their text is names of fields. As one
+    task reads a compressed file, none holds more than ``CUSTOMERS_PER_FILE``.
+    """
     tables = {t: read_raw(spark, root, t) for t in ("cust_info", "cust_dim", "loc_dim", "sales_details")}
     tables["loc_loads"] = spark.read.schema(LOC_LOADS_SCHEMA).parquet(f"{root}/loc_loads.parquet")
     files = build_customer_files(tables)
     path = out or scratch_path(spark, "customer-files")
-    files.write.option("ignoreNullFields", False).json(path)
+    files.write.option("ignoreNullFields", False).option("compression", "gzip").option("maxRecordsPerFile", CUSTOMERS_PER_FILE).json(path)
     return spark.read.schema(files.schema).option("mode", "FAILFAST").json(path)
 
 

@@ -70,6 +70,14 @@ def test_customer_files(spark, scale):
     assert files.select("cst_id", F.inline("registrations")).exceptAll(info).isEmpty()
 
 
+def test_customer_files_are_small_and_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "CUSTOMERS_PER_FILE", 20)
+    out = str(tmp_path / "files")
+    files = exports.customer_files(spark, data_root("sf0.001"), out)
+    parts = glob.glob(f"{out}/part-*")
+    assert all(p.endswith(".json.gz") for p in parts) and len(parts) >= files.count() / 20 > 1
+
+
 def test_rows_of_several_registrations_are_listed_once(spark):
     def table(name, *rows):
         return spark.createDataFrame(rows, RAW_SCHEMAS[name])
