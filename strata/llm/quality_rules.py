@@ -39,6 +39,9 @@ FEW_TEXTS = 30
 #: Chunks have a band of their own, between those of texts just shorter and just longer than a chunk.
 CHUNK_BAND = 47.5
 
+#: What all ratios of one text weigh together in a median.
+TEXT_WEIGHT = 1_000_000
+
 
 def repeated_window_words(hashes: np.ndarray, size: int = 8) -> int:
     """How many words lie in runs of ``size`` words that occur twice or more; ``hashes`` stand for the runs."""
@@ -70,16 +73,18 @@ def usual_ratios(measured: DataFrame) -> DataFrame:
 
     Only texts that pass the base rules count, and copies count once, so that a
     text with many copies does not make all others unusual. Nor do near copies:
-    a range is as wide as that of the next band on either side at least. The
-    first chunks of the texts form a band of their own.
+    a range is as wide as that of the next band on either side at least. All
+    chunks of the texts form a band of their own, in which each text has the
+    same weight, however many chunks it has.
     """
     key = ["width", "band"]
-    ratios = measured.filter("not base_failed").dropDuplicates(["n_bytes", "crc"]).select("width", F.inline(F.array(
-        F.struct("band", F.round("compressed_share", 4).alias("ratio")),
-        F.struct(F.lit(CHUNK_BAND).alias("band"), F.round(F.get("chunks", F.lit(0)), 4).alias("ratio"))))) \
-        .filter("ratio is not null")
-    middles = ratios.groupBy(key).agg(F.median("ratio").alias("middle"), F.count("*").alias("n"))
-    deviation = F.greatest(1.4826 * F.median(F.abs(F.col("ratio") - F.col("middle"))), F.lit(LEAST_DEVIATION))
+    of_text = F.array(F.struct("band", F.round("compressed_share", 4).alias("ratio"), F.lit(TEXT_WEIGHT).alias("weight"), F.lit(1).alias("texts")))
+    of_chunks = F.transform("chunks", lambda ratio, i: F.struct(
+        F.lit(CHUNK_BAND).alias("band"), F.round(ratio, 4).alias("ratio"),
+        F.ceil(TEXT_WEIGHT / F.size("chunks")).alias("weight"), (i == 0).cast("int").alias("texts")))
+    ratios = measured.filter("not base_failed").dropDuplicates(["n_bytes", "crc"]).select("width", F.inline(F.concat(of_text, of_chunks)))
+    middles = ratios.groupBy(key).agg(F.percentile("ratio", 0.5, F.col("weight")).alias("middle"), F.sum("texts").alias("n"))
+    deviation = F.greatest(1.4826 * F.percentile(F.abs(F.col("ratio") - F.col("middle")), 0.5, F.col("weight")), F.lit(LEAST_DEVIATION))
     near = Window.partitionBy("width").orderBy("band").rangeBetween(-1, 1)
     lent = F.max(F.col("deviation") * F.col("n") / (F.col("n") + FEW_TEXTS)).over(near)
     spread = DEVIATIONS * F.greatest("deviation", lent) * (1 + F.pow(FEW_TEXTS / F.col("n"), F.lit(2)))

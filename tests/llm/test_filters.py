@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm.quality_classifier import BUCKETS, GradeModel, fit_cumulative_link, fit_grades, grade_documents
 from strata.llm.text import mix
@@ -162,6 +163,16 @@ def test_compression_limits_move_smoothly_as_texts_are_added(spark):
     assert all(abs(ranges[30][k] - ranges[n][k]) < 0.02 for n in (29, 31) for k in (0, 1))
 
 
+def test_usual_chunks_follow_from_whole_texts(spark):
+    from strata.llm.quality_rules import CHUNK_BAND, usual_ratios
+
+    schema = "n_bytes long, crc long, width int, band double, compressed_share double, chunks array<double>, base_failed boolean"
+    rows = [(20_000 + i, i, 1, 57.0, 0.4, [0.6, 0.4, 0.41, 0.39, 0.4], False) for i in range(60)]
+    rows.append((4_000_000, 60, 1, 87.0, 0.4, [0.2] * 1000, False))  # one long text does not outweigh the others
+    found = usual_ratios(spark.createDataFrame(rows, schema)).filter(F.col("band") == CHUNK_BAND).first()
+    assert (found.low + found.high) / 2 == pytest.approx(0.4)
+
+
 def test_grades_follow_from_the_features_of_each_text(spark):
     """P(grade > k) = 1 / (1 + exp(threshold k - w x)), with features counted one text and one character run at a time."""
     draw = np.random.default_rng(2)
