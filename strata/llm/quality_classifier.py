@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,14 +98,15 @@ def fit_grades(docs: DataFrame, labels: DataFrame, label: str = "quality", max_r
     sample = labelled_sample(docs, labels, label, max_rated, id_column, text_column)
 
     def build():
-        return lambda texts: [pa.array([x.astype(np.float16).tobytes() for x in features(texts)], pa.binary())]
+        # Most features of a text are zero, so they take a fraction of the room when compressed.
+        return lambda texts: [pa.array([zlib.compress(x.astype(np.float16).tobytes(), 1) for x in features(texts)], pa.binary())]
 
     rated = per_text(sample, build, "features binary", "label", "text").toArrow()
     if not rated.num_rows:
         return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(0), np.zeros(1, np.int64))
     x = np.empty((rated.num_rows, BUCKETS), np.float32)
     for i, row in enumerate(rated.column("features")):
-        x[i] = np.frombuffer(row.as_buffer(), np.float16)
+        x[i] = np.frombuffer(zlib.decompress(row.as_buffer()), np.float16)
     return fit_cumulative_link(x, rated.column("label").to_numpy().astype(np.int64))
 
 

@@ -173,6 +173,15 @@ def test_usual_chunks_follow_from_whole_texts(spark):
     assert (found.low + found.high) / 2 == pytest.approx(0.4)
 
 
+def test_features_reach_the_driver_compressed(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 50) for i in range(20)])
+    received = []
+    original = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: received.append(original(df)) or received[-1])
+    fit_grades(docs, docs.selectExpr("doc_id", "doc_id % 2 quality"))
+    assert received[0].num_rows == 20 and received[0].nbytes < 20 * BUCKETS / 2
+
+
 def test_grades_follow_from_the_features_of_each_text(spark):
     """P(grade > k) = 1 / (1 + exp(threshold k - w x)), with features counted one text and one character run at a time."""
     draw = np.random.default_rng(2)
